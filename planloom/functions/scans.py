@@ -50,7 +50,7 @@ def prefix_scan(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[s
         _FUNCS[kind](expr).over(w_local).alias(f"__local_{name}") for name, kind, expr in aggs
     ])
     totals = local.groupBy(*keys).agg(*[
-        _FUNCS[kind](F.col(f"__local_{name}")).alias(f"__chunk_{name}") for name, kind, _ in aggs
+        _FUNCS[kind](expr).alias(f"__chunk_{name}") for name, kind, expr in aggs
     ])
     w_chunks = (Window.partitionBy(*group_cols).orderBy(chunk_col)
                 .rowsBetween(Window.unboundedPreceding, -1))
@@ -82,3 +82,25 @@ def ordinal(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
     """
     return prefix_scan(df, group_cols, order_cols, chunk_col,
                        [(name, "sum", F.lit(1))]).withColumn(name, F.col(name).cast("int"))
+
+
+def previous_in_order(df: DataFrame, group_cols: Sequence[str], order_col: str, chunk_col: str,
+                      value: Column, name: str) -> DataFrame:
+    """Add ``name`` = ``value`` of the previous row of the same group in order.
+
+    The first row of a group gets null. Within a chunk this is a ``lag``; the
+    first row of a chunk takes the last value of all earlier chunks, found
+    from one summary row per chunk.
+    """
+    group_cols = list(group_cols)
+    keys = group_cols + [chunk_col]
+    tagged = F.struct(F.col(order_col).alias("o"), value.alias("v"))
+    local = df.withColumn("__prev", F.lag(tagged).over(
+        Window.partitionBy(*keys).orderBy(order_col)))
+    last = local.groupBy(*keys).agg(F.max(tagged).alias("__last"))
+    carry = last.select(*keys, F.max("__last").over(
+        Window.partitionBy(*group_cols).orderBy(chunk_col)
+        .rowsBetween(Window.unboundedPreceding, -1)).alias("__carry"))
+    joined = local.join(carry, keys, "left")
+    prev = F.when(F.col("__prev").isNotNull(), F.col("__prev.v")).otherwise(F.col("__carry.v"))
+    return joined.withColumn(name, prev).drop("__prev", "__carry")

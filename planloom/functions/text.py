@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 # Every white-space character removed by str.strip(): ASCII controls 9-13 and
 # 28-31, space, NEL, no-break space, Ogham space, the U+2000..U+200A spaces,
 # line and paragraph separators, narrow no-break, medium math and ideographic space.
-WS_CLASS = (r"[\t\n\x0B\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-            r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+WS_CHARS = (r"\t\n\x0B\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+            r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}")
+WS_CLASS = f"[{WS_CHARS}]"
 
 STRIP_PATTERN = f"^{WS_CLASS}+|{WS_CLASS}+$"
 

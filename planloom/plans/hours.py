@@ -73,9 +73,13 @@ def plan_totals(sheet_df: DataFrame) -> DataFrame:
     return plan_totals_dec(sheet_df).select("plan_id", *_as_double())
 
 
-def section_occurrences(sheet_df: DataFrame) -> DataFrame:
-    return (sheet_df.filter(F.col("row_kind") == "section")
-            .select("plan_id", "section_pos", F.col("label").alias("section")))
+def section_occurrences(sheet_df: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Section rows numbered 1, 2, ... per plan in sheet order (repeats kept)."""
+    secs = (sheet_df.filter(F.col("row_kind") == "section")
+            .select("plan_id", "row_number", F.col("label").alias("section"))
+            .withColumn("chunk", chunk_of("row_number", chunk_rows)))
+    return (ordinal(secs, ["plan_id"], ["row_number"], "chunk", "section_pos")
+            .select("plan_id", "section_pos", "section"))
 
 
 def outline_themes(sheet_df: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:

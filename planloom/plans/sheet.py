@@ -16,7 +16,7 @@ joined back on the same key, which moves only the small side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import lookups as L
@@ -99,13 +99,19 @@ def sheet(plan_rows: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFra
 
     Columns: plan_id, row_number, chunk, the raw cells (``label_raw`` for A),
     label (stripped), total, lectures, practical_lab, self_work (parsed, null
-    for junk), control, row_kind, section, theme, section_pos, semester.
+    for junk), control, row_kind, section, theme.
 
     row_kind follows the sheet reader: until the plan's semester is resolved
-    (first semester row that has a digit) every row containing the semester
-    marker is a 'semester' row; then 'section' (starts with РОЗДІЛ), 'theme'
-    (starts with Тема), 'activity' (an accepted activity prefix while a theme
-    is open), else 'ignored'. A section row closes the open theme.
+    (first row containing the semester marker and a digit) every row
+    containing the marker is a 'semester' row; then 'section' (starts with
+    РОЗДІЛ), 'theme' (starts with Тема), 'activity' (an accepted activity
+    prefix while a theme is open), else 'ignored'. A section row closes the
+    open theme.
+
+    Everything is one running scan: "resolved before this row" is a running
+    minimum of semester candidates, and a section or theme row that contains
+    the marker only counts once a candidate precedes it, so the big table is
+    shuffled once, by (plan_id, chunk).
     """
     rows = (plan_rows
             .withColumn("chunk", chunk_of("row_number", chunk_rows))
@@ -114,41 +120,37 @@ def sheet(plan_rows: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFra
             .withColumnRenamed("label", "label_raw")
             .withColumn("label", T.clean_label("label_raw")))
 
-    # The plan's semester row, found from per-chunk minima.
     label = F.col("label")
-    per_chunk = rows.groupBy("plan_id", "chunk").agg(
-        F.min(F.when(_semester_candidate(label),
-                     F.struct(F.col("row_number").alias("rn"),
-                              T.first_digits(label).alias("number")))).alias("first_sem"))
-    per_chunk = per_chunk.select(
-        "plan_id", "chunk",
-        F.min("first_sem").over(Window.partitionBy("plan_id")).alias("plan_sem"))
-    rows = rows.join(per_chunk, ["plan_id", "chunk"], "left")
-
-    sem_row = F.col("plan_sem.rn")
-    is_semester = label.contains(L.SEMESTER_MARKER) & (sem_row.isNull()
-                                                      | (F.col("row_number") <= sem_row))
-    is_activity_label = F.lit(False)
-    for prefix in L.ACTIVITY_PREFIXES:
-        is_activity_label = is_activity_label | label.startswith(prefix)
-    kind0 = (F.when(is_semester, "semester")
-             .when(label.startswith(L.SECTION_MARKER), "section")
-             .when(label.startswith(L.THEME_MARKER), "theme")
-             .when(is_activity_label, "activity")
-             .otherwise("ignored"))
-    rows = rows.withColumn("kind0", kind0)
-
-    pos_label = F.struct(F.col("row_number").alias("rn"), F.col("label").alias("label"))
+    has_marker = label.contains(L.SEMESTER_MARKER)
+    is_section_label = label.startswith(L.SECTION_MARKER)
+    is_theme_label = label.startswith(L.THEME_MARKER) & ~is_section_label
+    pos_label = F.struct(F.col("row_number").alias("rn"), label.alias("label"))
     scanned = prefix_scan(rows, ["plan_id"], ["row_number"], "chunk", [
-        ("last_section", "max", F.when(F.col("kind0") == "section", pos_label)),
-        ("last_theme", "max", F.when(F.col("kind0") == "theme", pos_label)),
-        ("section_pos", "sum", F.when(F.col("kind0") == "section", F.lit(1)).otherwise(F.lit(0))),
+        ("first_candidate", "min", F.when(_semester_candidate(label), F.col("row_number"))),
+        ("section_plain", "max", F.when(is_section_label & ~has_marker, pos_label)),
+        ("section_marked", "max", F.when(is_section_label & has_marker, pos_label)),
+        ("theme_plain", "max", F.when(is_theme_label & ~has_marker, pos_label)),
+        ("theme_marked", "max", F.when(is_theme_label & has_marker, pos_label)),
     ])
 
-    theme_open = F.col("last_theme.rn") > F.coalesce(F.col("last_section.rn"), F.lit(-1))
-    theme = F.when(theme_open, F.col("last_theme.label"))
-    row_kind = (F.when((F.col("kind0") == "activity") & ~F.coalesce(theme_open, F.lit(False)),
-                       "ignored").otherwise(F.col("kind0")))
+    first = F.col("first_candidate")
+    # A marked row counts as a section/theme only after an earlier candidate.
+    def effective(plain: str, marked: str) -> Column:
+        counted = F.when(F.col(f"{marked}.rn") > first, F.col(marked))
+        return F.greatest(F.col(plain), counted)
+
+    is_semester = has_marker & (first.isNull() | (first == F.col("row_number")))
+    last_section = effective("section_plain", "section_marked")
+    last_theme = effective("theme_plain", "theme_marked")
+    theme_open = F.coalesce(last_theme["rn"] > F.coalesce(last_section["rn"], F.lit(-1)), F.lit(False))
+    is_activity_label = F.lit(False)
+    for prefix in L.ACTIVITY_PREFIXES:
+        is_activity_label = is_activity_label | label.startswith(prefix)
+    row_kind = (F.when(is_semester, "semester")
+                .when(is_section_label, "section")
+                .when(is_theme_label, "theme")
+                .when(is_activity_label & theme_open, "activity")
+                .otherwise("ignored"))
     return scanned.select(
         "plan_id", "row_number", "chunk", "label_raw",
         *RAW_COLUMNS[1:],
@@ -156,14 +158,23 @@ def sheet(plan_rows: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFra
         *[T.hours_value(raw).alias(norm) for raw, norm, _ in HOUR_CELLS],
         F.col("control_raw").alias("control"),
         row_kind.alias("row_kind"),
-        F.col("last_section.label").alias("section"),
-        theme.alias("theme"),
-        F.col("section_pos").cast("int").alias("section_pos"),
-        F.when(sem_row.isNull(), F.lit(L.DEFAULT_SEMESTER))
-        .otherwise(F.col("plan_sem.number")).cast("int").alias("semester"),
+        last_section["label"].alias("section"),
+        F.when(theme_open, last_theme["label"]).alias("theme"),
     )
 
 
+def sheet_semesters(sheet_df: DataFrame) -> DataFrame:
+    """plan_id -> semester for the plans of a classified sheet (default 5)."""
+    label = F.col("label")
+    first = F.min(F.when(_semester_candidate(label),
+                         F.struct(F.col("row_number").alias("rn"),
+                                  T.first_digits(label).alias("number"))))
+    return (sheet_df.groupBy("plan_id").agg(first.alias("first"))
+            .select("plan_id",
+                    F.when(F.col("first").isNull(), F.lit(L.DEFAULT_SEMESTER))
+                    .otherwise(F.col("first.number")).cast("int").alias("semester")))
+
+
 def classify_rows(plan_rows: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     return sheet(plan_rows, chunk_rows).select("plan_id", "row_number", "label", "row_kind")
 
@@ -194,7 +205,7 @@ def activity_records(sheet_df: DataFrame) -> DataFrame:
     """Activity rows as records: name, type, stored hours, row total, control form."""
     acts = sheet_df.filter(F.col("row_kind") == "activity")
     return acts.select(
-        "plan_id", "row_number", "chunk", "section", "theme", "section_pos", "semester",
+        "plan_id", "row_number", "chunk", "section", "theme",
         F.col("label").alias("name"),
         L.activity_type_id(F.col("label")).alias("type_id"),
         F.coalesce(own_hours(), F.lit(0.0)).try_cast("int").alias("hours"),

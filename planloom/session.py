@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -75,3 +75,15 @@ def is_local(path: str) -> bool:
 def ensure_dir(path: str) -> None:
     if is_local(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from there.
+
+    Used where a job reads one intermediate result several times (the
+    classified sheet): later stages read the stored copy instead of
+    re-running its lineage, and a lost executor costs a re-read, not a
+    recomputation from the raw rows.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
