@@ -21,6 +21,10 @@ WS_CLASS = f"[{WS_CHARS}]"
 
 STRIP_PATTERN = f"^{WS_CLASS}+|{WS_CLASS}+$"
 
+# The same characters as a plain set, for the regex-free ``btrim``.
+WS_SET = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+          + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000")
+
 # A plain decimal number: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -28,7 +32,7 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 def strip_ws(col: Column | str) -> Column:
     """Remove Unicode white space from both ends; null stays null."""
-    return F.regexp_replace(_c(col), STRIP_PATTERN, "")
+    return F.btrim(_c(col), F.lit(WS_SET))
 
 
 def clean_label(col: Column | str) -> Column:
@@ -50,7 +54,7 @@ def parse_number(col: Column | str) -> Column:
 def hours_value(col: Column | str) -> Column:
     """Hour cell as used by extraction: null or blank gives 0, junk gives null."""
     s = strip_ws(col)
-    return (F.when(s.isNull() | (s == ""), F.lit(0.0))
+    return (F.when(F.coalesce(s, F.lit("")) == "", F.lit(0.0))
             .when(s.rlike(NUMBER_PATTERN), s.try_cast("double")))
 
 
@@ -76,12 +80,12 @@ def base_name(col: Column | str) -> Column:
 
 def word_count_at_least_two(col: Column | str) -> Column:
     """True when the stripped text has two or more white-space separated words."""
-    return F.regexp_replace(_c(col), STRIP_PATTERN, "").rlike(f"{WS_CLASS}+")
+    return strip_ws(col).rlike(WS_CLASS)
 
 
 def second_word(col: Column | str) -> Column:
     """Second white-space separated word of the stripped text, null if absent."""
-    parts = F.split(F.regexp_replace(_c(col), STRIP_PATTERN, ""), f"{WS_CLASS}+")
+    parts = F.split(strip_ws(col), f"{WS_CLASS}+")
     return F.try_element_at(parts, F.lit(2))
 
 

@@ -13,8 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import audit, catalog, changes, merge, records, summaries
+from .operators import audit, catalog, changes, edits, load, merge, policies, records, summaries
 from .plans import hours, quality, sheet
+from .sources import manifest, reports
 from .session import materialize, new_run_dir
 from .tables import Tables
 
@@ -370,3 +371,103 @@ def latest_activities(spark, folder):
     return (recs.groupBy(*key).agg(best.alias("w"), F.count(F.lit(1)).alias("n_rows"))
             .select(*key, "w.plan_id", "w.row_number", "w.type_id", "w.hours", "w.control_form_id",
                     "n_rows"))
+
+
+# ------------------------------------------------------------------ loading
+
+def admit_files(spark, folder):
+    t = Tables(spark, folder)
+    return manifest.admit_files(t.plan_files, t.disciplines)
+
+
+def _error_log_rows(spark, folder):
+    t = Tables(spark, folder)
+    files = t.plan_files.dropDuplicates(["plan_id"])
+    rows = t.plan_rows.join(files.select("plan_id"), "plan_id", "left_semi")
+    found = materialize(quality.issues(rows), "issues")
+    valid = materialize(sheet.sheet(quality.valid_rows(rows, found)), "sheet")
+    clean_ids = files.select("plan_id").join(quality.error_plan_ids(found), "plan_id", "left_anti")
+    return files, rows, found, load.error_log_rows(files, found, load.parse_failures(valid, clean_ids, rows))
+
+
+def error_log(spark, folder, run_time=None):
+    """Log rows for every plan issue and unreadable plan, appended under a new run folder."""
+    files, _, _, log = _error_log_rows(spark, folder)
+    out = new_run_dir(spark, "error-log")
+    base = audit.max_id_of(Tables(spark, folder).etl_errors)
+    audit.with_log_ids(log, base, run_time or CONSUMER_NOW).write.parquet(out)
+    return (spark.read.parquet(out)
+            .select("etl_session_id", "file_name", "error_type", "severity", "row_number", "field_name",
+                    "source_data", "message", "resolved"))
+
+
+def gate_plans(spark, folder, run_time=None):
+    """Log all issues, quarantine plans with errors, pass clean plans' rows on."""
+    t = Tables(spark, folder)
+    files = t.plan_files.dropDuplicates(["plan_id"])
+    rows = t.plan_rows
+    found = materialize(quality.issues(rows), "issues")
+    out = new_run_dir(spark, "gate")
+    log = audit.error_log(found.select(*quality.ISSUE_COLUMNS),
+                          spark.createDataFrame([], "plan_id BIGINT, message STRING"), files)
+    audit.with_log_ids(log, audit.max_id_of(t.etl_errors), run_time or CONSUMER_NOW) \
+        .write.parquet(f"{out}/etl_errors")
+    clean, quarantined = load.gate(rows, found)
+    quarantined.write.parquet(f"{out}/quarantine")
+    clean.write.parquet(f"{out}/clean")
+    return spark.read.parquet(f"{out}/clean")
+
+
+def load_plans(spark, folder, run_time=None):
+    """The whole batch load; outputs land in a new run folder, results are returned."""
+    out = new_run_dir(spark, "load")
+    return load.load_plans(spark, load.read_inputs(spark, folder), out, run_time or CONSUMER_NOW)
+
+
+def refresh_summaries(spark, folder):
+    t = Tables(spark, folder)
+    out = new_run_dir(spark, "summaries")
+    return load.refresh_summaries({"sections": t.sections, "themes": t.themes, "activities": t.activities,
+                                   "semesters": t.semesters, "disciplines": t.disciplines}, out)
+
+
+def export_reports(spark, folder):
+    """One formatted structure workbook per accepted plan."""
+    out = new_run_dir(spark, "reports")
+    report = materialize(hours.structure_report(hours.reportable(valid_sheet(_rows(spark, folder)))),
+                         "report-rows")
+    reports.export_reports(report, f"{out}/workbooks").write.parquet(f"{out}/index")
+    return spark.read.parquet(f"{out}/index")
+
+
+# ------------------------------------------------------------------ edits and policies
+
+def cascade_delete(spark, folder):
+    """Delete disciplines with a missing or out-of-range course and all rows below them."""
+    t = Tables(spark, folder)
+    deleted, remaining = edits.cascade_delete(t.disciplines, t.sections, t.themes, t.activities)
+    out = new_run_dir(spark, "cascade")
+    for name, df in remaining.items():
+        df.write.parquet(f"{out}/{name}")
+    deleted.write.parquet(f"{out}/deleted")
+    return spark.read.parquet(f"{out}/deleted")
+
+
+# New ids of the lookups when they are renumbered: types 1..4 -> 11..14, forms 1..3 -> 21..23.
+REKEY_TYPES = {1: 11, 2: 12, 3: 13, 4: 14}
+REKEY_FORMS = {1: 21, 2: 22, 3: 23}
+
+
+def cascade_rekey(spark, folder):
+    acts = edits.cascade_rekey(Tables(spark, folder).activities, REKEY_TYPES, REKEY_FORMS)
+    return acts.select("id", "type_id", "control_form_id")
+
+
+def import_roster(spark, folder):
+    t = Tables(spark, folder)
+    return edits.import_roster(t.students, t.lecturers)
+
+
+def visible_rows(spark, folder):
+    t = Tables(spark, folder)
+    return policies.visible_rows(t.lecturers, t.students)

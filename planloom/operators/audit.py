@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import text as T
-from ..functions.ids import assign_ids
+from ..functions.ids import assign_ids, max_id
 from ..functions.scans import ordinal
 
 
@@ -66,6 +66,10 @@ def with_log_ids(rows: DataFrame, base: int, run_time) -> DataFrame:
         F.lit(None).cast("string").alias("stack_trace"), "resolved")
 
 
+def max_id_of(etl_errors: DataFrame | None) -> int:
+    return 0 if etl_errors is None else max_id(etl_errors)
+
+
 _READ_COLUMNS = ["id", "timestamp", "error_type", "severity", "row_number", "field_name", "message",
                  "source_data"]
 

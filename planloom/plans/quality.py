@@ -49,14 +49,27 @@ def _issue(cond: Column, rule_order: int, column: str, severity: str, issue_type
         message.alias("message")))
 
 
+def _with_cells(rows: DataFrame) -> DataFrame:
+    """Strip and parse each hour cell once: ``__s_<cell>`` text, ``__v_<cell>`` value."""
+    cols = []
+    for raw, _, name in HOUR_CELLS:
+        cols.append(T.strip_ws(F.col(raw)).alias(f"__s_{name}"))
+    out = rows.select("*", *cols)
+    return out.select("*", *[
+        F.when(F.col(f"__s_{name}").rlike(T.NUMBER_PATTERN),
+               F.col(f"__s_{name}").try_cast("double")).alias(f"__v_{name}")
+        for _, _, name in HOUR_CELLS])
+
+
 def _issue_structs(rules) -> list[Column]:
     """Issue candidates of one row in report order: cells, label, then totals."""
     out = []
+    bad = {}
     for i, (raw, _, name) in enumerate(HOUR_CELLS):
-        cell = F.col(raw)
-        value = T.parse_number(cell)
+        cell, value = F.col(raw), F.col(f"__v_{name}")
+        bad[name] = cell.isNotNull() & value.isNull()
         if RULE_INVALID in rules:
-            out.append(_issue(T.unparsable(cell), 2 * i, name, "error", RULE_INVALID,
+            out.append(_issue(bad[name], 2 * i, name, "error", RULE_INVALID,
                               F.format_string("Column '%s' contains non-numeric value: %s",
                                               F.lit(name), cell)))
         if RULE_NEGATIVE in rules:
@@ -70,10 +83,8 @@ def _issue_structs(rules) -> list[Column]:
                           & (T.strip_ws(raw_label) == ""), 8, "A", "error", RULE_EMPTY,
                           F.lit("Row has empty or whitespace-only name (section/theme must be named)")))
     if RULE_MISMATCH in rules:
-        parsable = F.lit(True)
-        for raw, _, _ in HOUR_CELLS:
-            parsable = parsable & ~T.unparsable(F.col(raw))
-        vals = [F.coalesce(T.parse_number(F.col(raw)), F.lit(0.0)) for raw, _, _ in HOUR_CELLS]
+        parsable = ~(bad["total"] | bad["lectures"] | bad["practical_lab"] | bad["self_work"])
+        vals = [F.coalesce(F.col(f"__v_{name}"), F.lit(0.0)) for _, _, name in HOUR_CELLS]
         total, parts = vals[0], vals[1] + vals[2] + vals[3]
         out.append(_issue(parsable & (total > 0) & (F.abs(total - parts) > MISMATCH_TOLERANCE),
                           9, "total", "warning", RULE_MISMATCH,
@@ -91,7 +102,7 @@ def issues(plan_rows: DataFrame, rules=DEFAULT_RULES, header_rows: int = HEADER_
     Repeated copies of a row give one issue set.
     """
     structs = _issue_structs(rules)
-    found = (plan_rows.filter(in_scope(header_rows))
+    found = (_with_cells(plan_rows.filter(in_scope(header_rows)))
              .select("plan_id", "row_number",
                      F.explode(F.array_compact(F.array(*structs))).alias("i")))
     return (found.select("plan_id", "row_number", "i.*")

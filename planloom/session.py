@@ -77,13 +77,15 @@ def ensure_dir(path: str) -> None:
         os.makedirs(local_path(path), exist_ok=True)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and continue from there.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     Used where a job reads one intermediate result several times (the
-    classified sheet): later stages read the stored copy instead of
-    re-running its lineage, and a lost executor costs a re-read, not a
-    recomputation from the raw rows.
+    classified sheet): later stages scan the stored copy (with real size
+    statistics for join planning) instead of re-running its lineage, and a
+    lost executor costs a re-read, not a recomputation from the raw rows.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
