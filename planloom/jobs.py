@@ -471,3 +471,29 @@ def import_roster(spark, folder):
 def visible_rows(spark, folder):
     t = Tables(spark, folder)
     return policies.visible_rows(t.lecturers, t.students)
+
+
+# ------------------------------------------------------------------ streams
+
+def stream_plans(spark, folder, run_time=None):
+    """Stream the manifest (one file per micro-batch) through the plan loader to completion."""
+    from .streaming import plans as plan_stream
+    run = new_run_dir(spark, "plan-stream")
+    arrivals = plan_stream.manifest_stream(spark, folder, glob="plan_files.parquet", files_per_batch=1)
+    query = plan_stream.start(arrivals, load.read_inputs(spark, folder), f"{run}/state",
+                              f"{run}/checkpoint", run_time or CONSUMER_NOW)
+    query.awaitTermination()
+    return plan_stream.final_results(spark, f"{run}/state")
+
+
+def stream_summaries(spark, folder):
+    """Stream the change log over the stored tables; return the final theme summary."""
+    from .streaming import summaries as summary_stream
+    t = Tables(spark, folder)
+    run = new_run_dir(spark, "summary-stream")
+    log = summary_stream.change_stream(spark, folder, glob="change_log.parquet", files_per_batch=1)
+    start_tables = {"semesters": t.semesters, "sections": t.sections, "themes": t.themes,
+                    "activities": t.activities}
+    query = summary_stream.start(log, start_tables, t.disciplines, f"{run}/state", f"{run}/checkpoint")
+    query.awaitTermination()
+    return summary_stream.latest(spark, f"{run}/state", "theme_summary").select(*summary_stream.THEME_COLUMNS)
