@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.scans import DEFAULT_CHUNK_ROWS, chunk_of, ordinal, previous_in_order
+from ..session import spread
 
 LOG_COLUMNS = ["id", "changed_at", "table_name", "operation", "record_id", "old_data", "new_data",
                "changed_fields", "changed_by", "processed", "processed_at"]
@@ -40,11 +41,9 @@ def key_order(names: list[str]) -> list[str]:
 
 
 def sort_keys(keys: Column) -> Column:
-    """Sort an array of key names by length, then bytes."""
-    def cmp(a, b):
-        return (F.when(F.length(a) < F.length(b), -1).when(F.length(a) > F.length(b), 1)
-                .when(a < b, -1).when(a > b, 1).otherwise(0))
-    return F.array_sort(keys, cmp)
+    """Sort an array of key names by length, then bytes (struct order, no comparator)."""
+    tagged = F.transform(keys, lambda k: F.struct(F.length(k).alias("n"), k.alias("k")))
+    return F.transform(F.array_sort(tagged), lambda t: t["k"])
 
 
 def json_value(col: Column) -> Column:
@@ -132,7 +131,7 @@ def capture_changes(old: DataFrame, new: DataFrame, table_name: str,
 
 def changed_fields(change_log: DataFrame) -> DataFrame:
     """Recompute each UPDATE's changed fields from its images and compare to the stored list."""
-    upd = change_log.filter(F.col("operation") == "UPDATE")
+    upd = spread(change_log.filter(F.col("operation") == "UPDATE"))
     computed = differing_keys(parse_image(F.col("old_data")), parse_image(F.col("new_data")))
     stored = F.col("changed_fields")
     agrees = (F.when(stored.isNull(), F.size(F.col("computed")) == 0)
@@ -232,10 +231,10 @@ WHERE NOT COALESCE(processed = true AND processed_at < TIMESTAMP '2025-02-15 00:
 
 REPLAY_THEMES_SQL = """
 WITH last AS (
-  SELECT record_id, arg_max(operation, id) AS op, arg_max(new_data, id) AS img
+  SELECT record_id, arg_max({'op': operation, 'img': new_data}, id) AS l
   FROM change_log WHERE table_name = 'themes' GROUP BY record_id)
-SELECT record_id AS id, json_extract_string(img, '$.name') AS name,
-  TRY_CAST(json_extract(img, '$.section_id') AS BIGINT) AS section_id,
-  TRY_CAST(json_extract(img, '$.total_hours') AS INTEGER) AS total_hours
-FROM last WHERE op <> 'DELETE'
+SELECT record_id AS id, json_extract_string(l.img, '$.name') AS name,
+  TRY_CAST(json_extract(l.img, '$.section_id') AS BIGINT) AS section_id,
+  TRY_CAST(json_extract(l.img, '$.total_hours') AS INTEGER) AS total_hours
+FROM last WHERE l.op <> 'DELETE'
 """

@@ -202,7 +202,7 @@ SELECT id,
   list_filter([CASE WHEN number IS NULL OR number NOT BETWEEN 1 AND 12 THEN 'number' END,
                CASE WHEN weeks IS NULL OR weeks NOT BETWEEN 1 AND 20 THEN 'weeks' END,
                CASE WHEN hours_per_week IS NULL OR hours_per_week NOT BETWEEN 1 AND 40
-                    THEN 'hours_per_week' END], x -> x IS NOT NULL) AS failed_fields,
+                    THEN 'hours_per_week' END], lambda x: x IS NOT NULL) AS failed_fields,
   (number BETWEEN 1 AND 12 AND weeks BETWEEN 1 AND 20 AND hours_per_week BETWEEN 1 AND 40)
     IS NOT DISTINCT FROM TRUE AS valid
 FROM semesters
@@ -213,7 +213,7 @@ SELECT id,
   list_filter([CASE WHEN hours IS NULL OR hours NOT BETWEEN 1 AND 100 THEN 'hours' END,
                CASE WHEN theme_id IS NULL OR theme_id < 1 THEN 'theme_id' END,
                CASE WHEN type_id IS NULL OR type_id < 1 THEN 'type_id' END],
-              x -> x IS NOT NULL) AS failed_fields,
+              lambda x: x IS NOT NULL) AS failed_fields,
   (hours BETWEEN 1 AND 100 AND theme_id >= 1 AND type_id >= 1) IS NOT DISTINCT FROM TRUE AS valid
 FROM activities
 """

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import text as T
 from ..functions.scans import DEFAULT_CHUNK_ROWS, chunk_of, ordinal
+from ..session import spread
 from .sheet import HOUR_CELLS
 
 HEADER_ROWS = 4
@@ -102,7 +103,7 @@ def issues(plan_rows: DataFrame, rules=DEFAULT_RULES, header_rows: int = HEADER_
     Repeated copies of a row give one issue set.
     """
     structs = _issue_structs(rules)
-    found = (_with_cells(plan_rows.filter(in_scope(header_rows)))
+    found = (_with_cells(spread(plan_rows).filter(in_scope(header_rows)))
              .select("plan_id", "row_number",
                      F.explode(F.array_compact(F.array(*structs))).alias("i")))
     return (found.select("plan_id", "row_number", "i.*")
