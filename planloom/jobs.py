@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from .operators import audit, catalog, changes, edits, load, merge, policies, records, summaries
 from .plans import hours, quality, sheet
 from .sources import manifest, reports
-from .session import materialize, new_run_dir
+from .session import materialize, new_run_dir, run_concurrently
 from .tables import Tables
 
 # Clock and retention of the change-log consumer jobs.
@@ -98,8 +98,14 @@ def validation_reports(spark, folder):
 
 
 def valid_sheet(rows: DataFrame) -> DataFrame:
-    """The classified sheet of plans without blocking issues, stored once for reuse."""
-    return materialize(sheet.sheet(quality.valid_rows(rows, quality.issues(rows))))
+    """The classified sheet of plans without blocking issues, stored once for reuse.
+
+    The sheet is built per plan, so it runs alongside the issue scan and is
+    restricted to the valid plans afterwards.
+    """
+    found, whole = run_concurrently([lambda: materialize(quality.issues(rows), "issues"),
+                                     lambda: materialize(sheet.sheet(rows), "sheet")])
+    return whole.join(quality.error_plan_ids(found), "plan_id", "left_anti")
 
 
 # ------------------------------------------------------------------ hours

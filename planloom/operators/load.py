@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..functions import text as T
 from ..functions.ids import assign_ids, max_id
 from ..plans import hours, quality, sheet
-from ..session import materialize
+from ..session import materialize, run_concurrently
 from ..sources.manifest import admit_files
 from . import audit, changes, merge, summaries
 
@@ -72,13 +72,16 @@ def refresh_summaries(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     spark = tables["sections"].sparkSession
     frames = summaries.all_summaries(tables["sections"], tables["themes"], tables["activities"],
                                      tables["semesters"], tables["disciplines"])
-    status = []
-    for pos, name in enumerate(summaries.SUMMARY_NAMES, start=1):
+    def refresh(item):
+        pos, name = item
         try:
             frames[name].write.mode("overwrite").parquet(f"{out_dir}/{name}")
-            status.append((pos, name, True, None))
+            return (pos, name, True, None)
         except Exception as exc:
-            status.append((pos, name, False, str(exc).splitlines()[0] if str(exc) else repr(exc)))
+            return (pos, name, False, str(exc).splitlines()[0] if str(exc) else repr(exc))
+
+    status = run_concurrently([lambda item=item: refresh(item)
+                               for item in enumerate(summaries.SUMMARY_NAMES, start=1)], max_workers=5)
     return spark.createDataFrame(status, "position INT, view_name STRING, refreshed BOOLEAN, error STRING")
 
 
@@ -135,10 +138,13 @@ def prepare(files: DataFrame, plan_rows: DataFrame, disciplines: DataFrame) -> P
     """Validate, admit and gate the plans of ``files`` (one manifest row per plan)."""
     plan_ids = files.select("plan_id")
     rows = plan_rows.join(plan_ids, "plan_id", "left_semi")
-    found = materialize(quality.issues(rows), "issues")
+    # The sheet is computed per plan, so it can be built alongside the issue
+    # scan and restricted to the valid plans afterwards.
+    found, whole_sheet = run_concurrently([lambda: materialize(quality.issues(rows), "issues"),
+                                           lambda: materialize(sheet.sheet(rows), "sheet")])
     verdicts = quality.verdicts_from(plan_ids, found)
     admission = admit_files(files, disciplines)
-    valid_sheet = materialize(sheet.sheet(quality.valid_rows(rows, found)), "sheet")
+    valid_sheet = whole_sheet.join(quality.error_plan_ids(found), "plan_id", "left_anti")
     failures = materialize(parse_failures(
         valid_sheet, plan_ids.join(quality.error_plan_ids(found), "plan_id", "left_anti"), rows),
         "parse-failures")
@@ -183,6 +189,7 @@ def load_plans(spark: SparkSession, inputs: Inputs, out_dir: str,
     Plans apply in load_seq order, later plans winning shared keys. A plan
     fails when it has a validation error, its file is not admitted, it has no
     rows, or a section label has no second word; failed plans change nothing.
+    Independent outputs are written concurrently.
     """
     run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     files = inputs.plan_files.dropDuplicates(["plan_id"])
@@ -191,30 +198,41 @@ def load_plans(spark: SparkSession, inputs: Inputs, out_dir: str,
     before = {"semesters": inputs.semesters, "sections": inputs.sections, "themes": inputs.themes,
               "activities": inputs.activities}
     result = merge.merge_batch(prep.batch, **before)
-    stats = materialize(result.statistics, "statistics")
-    after = write_tables(spark, result, f"{out_dir}/tables")
-
     base_change = max_id(inputs.change_log) if inputs.change_log is not None else 0
-    change_rows(before, after, base_change, run_time).write.parquet(f"{out_dir}/change_log")
+    base_error = max_id(inputs.etl_errors) if inputs.etl_errors is not None else 0
 
-    refreshed = refresh_summaries({**after, "disciplines": inputs.disciplines}, f"{out_dir}/summaries")
-    refreshed.write.parquet(f"{out_dir}/summary_status")
+    def write_report():
+        report = hours.structure_report(hours.reportable(prep.sheet))
+        report.write.parquet(f"{out_dir}/reports/rows")
+        if write_workbooks:
+            from ..sources.reports import export_reports
+            export_reports(spark.read.parquet(f"{out_dir}/reports/rows"),
+                           f"{out_dir}/reports/workbooks").write.parquet(f"{out_dir}/reports/index")
 
-    report = hours.structure_report(hours.reportable(prep.sheet))
-    report.write.parquet(f"{out_dir}/reports/rows")
-    if write_workbooks:
-        from ..sources.reports import export_reports
-        export_reports(spark.read.parquet(f"{out_dir}/reports/rows"),
-                       f"{out_dir}/reports/workbooks").write.parquet(f"{out_dir}/reports/index")
+    def write_error_log():
+        log = error_log_rows(files, prep.found, prep.failures)
+        audit.with_log_ids(log, base_error, run_time).write.parquet(f"{out_dir}/etl_errors")
 
-    log = error_log_rows(files, prep.found, prep.failures)
-    base_error = max_id(inputs.etl_errors) if inputs.etl_errors is not None else 0
-    audit.with_log_ids(log, base_error, run_time).write.parquet(f"{out_dir}/etl_errors")
+    def write_results():
+        stats = materialize(result.statistics, "statistics")
+        results = materialize(results_of(prep.status, files, stats), "results-full")
+        results.select(*RESULT_COLUMNS).write.parquet(f"{out_dir}/results")
+        ledger_rows(results, files, run_time).write.parquet(f"{out_dir}/job_ledger")
+
+    def write_table(name):
+        return lambda: getattr(result, name).write.parquet(f"{out_dir}/tables/{name}")
+
+    run_concurrently([write_table(n) for n in STORED] + [write_report, write_error_log, write_results])
+    after = {n: spark.read.parquet(f"{out_dir}/tables/{n}") for n in STORED}
+
+    def write_changes():
+        change_rows(before, after, base_change, run_time).write.parquet(f"{out_dir}/change_log")
 
-    results = materialize(results_of(prep.status, files, stats), "results-full")
-    results.select(*RESULT_COLUMNS).write.parquet(f"{out_dir}/results")
-    ledger_rows(results, files, run_time).write.parquet(f"{out_dir}/job_ledger")
+    def write_summaries():
+        refresh_summaries({**after, "disciplines": inputs.disciplines}, f"{out_dir}/summaries") \
+            .write.parquet(f"{out_dir}/summary_status")
 
+    run_concurrently([write_changes, write_summaries])
     _commit(spark, out_dir, ["tables/" + n for n in STORED]
             + ["change_log", "summaries", "summary_status", "reports", "etl_errors", "results", "job_ledger"])
     return spark.read.parquet(f"{out_dir}/results")

@@ -121,3 +121,26 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def run_concurrently(steps, max_workers: int = 4) -> list:
+    """Run independent Spark actions (callables) at the same time and return their results.
+
+    Spark schedules jobs submitted from several driver threads side by side,
+    so small independent writes overlap instead of leaving cores idle.
+    Exceptions are re-raised after every step has finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = [pool.submit(step) for step in steps]
+        errors = []
+        results = []
+        for f in futures:
+            try:
+                results.append(f.result())
+            except Exception as exc:
+                errors.append(exc)
+                results.append(None)
+    if errors:
+        raise errors[0]
+    return results
