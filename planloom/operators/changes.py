@@ -126,7 +126,10 @@ def capture_changes(old: DataFrame, new: DataFrame, table_name: str,
                     F.coalesce(F.col("n_id"), F.col("o_id")).cast("bigint").alias("record_id"),
                     F.when(in_old, old_img).alias("old_data"),
                     F.when(in_new, new_img).alias("new_data"),
-                    F.when(F.col("operation") == "UPDATE", diffs).alias("changed_fields")))
+                    F.when(F.col("operation") == "UPDATE", diffs).alias("changed_fields"))
+            # Exact copies of a snapshot row would repeat a change; the change
+            # set is small next to the snapshots, so copies are dropped here.
+            .dropDuplicates())
 
 
 def changed_fields(change_log: DataFrame) -> DataFrame:
