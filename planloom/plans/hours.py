@@ -139,13 +139,18 @@ def structure_report(sheet_df: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS)
     """
     th = theme_hours_dec(sheet_df)
     sums = _section_sums(th)
-    occ = (section_occurrences(sheet_df).join(sums, ["plan_id", "section"], "left")
-           .withColumn("n_themes", F.coalesce("n_themes", F.lit(0)))
-           .withColumn("width", F.col("n_themes") + 2))
-    occ = prefix_scan(occ.withColumn("chunk", chunk_of("section_pos", chunk_rows)),
-                      ["plan_id"], ["section_pos"], "chunk",
-                      [("upto", "sum", F.col("width"))])
-    occ = occ.withColumn("start", (F.col("upto") - F.col("width") + 1).cast("int"))
+    # Section rows with the size of their block (heading, themes, subtotal);
+    # one running scan numbers the occurrences and places their blocks.
+    secs = (sheet_df.filter(F.col("row_kind") == "section")
+            .select("plan_id", "row_number", F.col("label").alias("section"))
+            .join(sums, ["plan_id", "section"], "left")
+            .withColumn("n_themes", F.coalesce("n_themes", F.lit(0)))
+            .withColumn("width", F.col("n_themes") + 2)
+            .withColumn("chunk", chunk_of("row_number", chunk_rows)))
+    occ = prefix_scan(secs, ["plan_id"], ["row_number"], "chunk",
+                      [("section_pos", "sum", F.lit(1)), ("upto", "sum", F.col("width"))])
+    occ = (occ.withColumn("section_pos", F.col("section_pos").cast("int"))
+           .withColumn("start", (F.col("upto") - F.col("width") + 1).cast("int")))
 
     null_measures = [F.lit(None).cast("double").alias(c) for c in MEASURES]
     headings = occ.select("plan_id", F.col("start").alias("position"),
