@@ -44,6 +44,10 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
+def _sort_key(row):
+    return tuple((x is None, str(x)) for x in row)
+
+
 def assert_same(spark_df, folder: str, sql: str, ordered: bool = False):
     s_cols, s_rows = spark_rows(spark_df)
     d_cols, d_rows = duck_rows(folder, sql)
@@ -51,8 +55,7 @@ def assert_same(spark_df, folder: str, sql: str, ordered: bool = False):
     s = [tuple(norm(v) for v in r) for r in s_rows]
     d = [tuple(norm(v) for v in r) for r in d_rows]
     if not ordered:
-        key = lambda r: tuple((x is None, str(x)) for x in r)
-        s, d = sorted(s, key=key), sorted(d, key=key)
+        s, d = sorted(s, key=_sort_key), sorted(d, key=_sort_key)
     assert len(s) == len(d), (len(s), len(d))
     for a, b in zip(s, d):
         assert a == b, (a, b)
