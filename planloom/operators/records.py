@@ -125,7 +125,7 @@ def orphan_rows(disciplines: DataFrame, lecturers: DataFrame, sections: DataFram
     return _union([
         _orphans(disciplines, "disciplines", "lecturer_id", lecturers),
         _orphans(sections, "sections", "discipline_id", disciplines),
-        _orphans(sections, "sections", "semester_id", F.broadcast(semesters)),
+        _orphans(sections, "sections", "semester_id", semesters),
         _orphans(themes, "themes", "section_id", sections),
         _orphans(activities, "activities", "theme_id", themes),
         _orphans(activities, "activities", "type_id", None, tuple(L.ACTIVITY_TYPES)),
