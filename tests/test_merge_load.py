@@ -89,3 +89,18 @@ def test_failed_plans_change_nothing(spark, scratch_dir):
     assert log.filter(F.col("error_type") == "parse").count() == 2
     ledger = {r.task_id: r.status for r in spark.read.parquet(f"{scratch_dir}/job_ledger").collect()}
     assert set(ledger.values()) == {"failed"} and len(ledger) == 5
+
+
+def test_reloading_the_same_plans_changes_nothing(spark, sf001, scratch_dir):
+    inputs = load.read_inputs(spark, sf001)
+    load.load_plans(spark, inputs, f"{scratch_dir}/a", T0)
+    again = load.next_inputs(spark, inputs, f"{scratch_dir}/a")
+    second = load.load_plans(spark, again, f"{scratch_dir}/b", T0)
+    done = second.filter(F.col("status") == "completed")
+    assert done.count() > 0
+    assert done.agg(F.sum("records_created")).first()[0] == 0
+    assert spark.read.parquet(f"{scratch_dir}/b/change_log").count() == 0
+    for name in load.STORED:
+        a = spark.read.parquet(f"{scratch_dir}/a/tables/{name}")
+        b = spark.read.parquet(f"{scratch_dir}/b/tables/{name}")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
