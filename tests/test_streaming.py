@@ -54,6 +54,50 @@ def test_plan_stream_equals_batch_after_restart(spark, scratch_dir):
         assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
 
 
+
+def _hierarchy(spark, run_dir):
+    """Stored rows with their parents' names in place of ids (ids may differ between loads)."""
+    t = {n: spark.read.parquet(f"{run_dir}/tables/{n}") for n in load.STORED}
+    sems = t["semesters"].select(F.col("id").alias("semester_id"), F.col("number"))
+    secs = (t["sections"].join(sems, "semester_id", "left")
+            .select(F.col("id").alias("section_id"), F.col("name").alias("section"), "discipline_id", "number"))
+    thms = (t["themes"].join(secs, "section_id", "left")
+            .select(F.col("id").alias("theme_id"), F.col("name").alias("theme"), "total_hours",
+                    "section", "discipline_id", "number"))
+    acts = (t["activities"].join(thms, "theme_id", "left")
+            .select("name", "type_id", "hours", "control_form_id", "theme", "total_hours", "section",
+                    "discipline_id", "number"))
+    return {n: sorted(map(tuple, df.collect()), key=str)
+            for n, df in {"semesters": sems.drop("semester_id"), "sections": secs.drop("section_id"),
+                          "themes": thms.drop("theme_id"), "activities": acts}.items()}
+
+def test_plan_stream_keeps_published_ids(spark, scratch_dir):
+    rows = spark.createDataFrame(sheet_rows(7, EDGE_PLAN) + sheet_rows(9, OTHER), PLAN_ROWS_SCHEMA)
+    f7 = (7, "/u/a.xlsx", None, 1, 5, "t7", T0)
+    f9 = (9, "/u/c.xlsx", None, 1, 9, "t9", T0)
+    discs = spark.createDataFrame([(1, "Бази даних", 3, None, 1)], SCHEMAS["disciplines"])
+    inputs = load.Inputs(_files(spark, [f7, f9]), rows, discs, **_empty(spark))
+    batch = {r.plan_id: tuple(r) for r in load.load_plans(spark, inputs, f"{scratch_dir}/batch", T0).collect()}
+
+    arrivals, state, ckpt = f"{scratch_dir}/arrivals", f"{scratch_dir}/state", f"{scratch_dir}/ckpt"
+    _files(spark, [f7]).coalesce(1).write.parquet(f"{arrivals}/part1")
+    _files(spark, [f9]).coalesce(1).write.parquet(f"{arrivals}/part2")
+    q = plan_stream.start(plan_stream.manifest_stream(spark, f"{arrivals}/*", files_per_batch=1),
+                          inputs, state, ckpt, T0)
+    q.awaitTermination()
+    first, second = plan_stream.committed_versions(spark, state)
+    streamed = {r.plan_id: tuple(r) for r in plan_stream.final_results(spark, state).collect()}
+    assert streamed == batch
+    for name in load.STORED:
+        v1 = spark.read.parquet(f"{state}/versions/v={first}/tables/{name}")
+        v2 = spark.read.parquet(f"{state}/versions/v={second}/tables/{name}")
+        # Plan 9 shares no key with plan 7, so every published row stays as it was.
+        assert v1.exceptAll(v2).count() == 0, name
+    assert _hierarchy(spark, f"{state}/versions/v={second}") == _hierarchy(spark, f"{scratch_dir}/batch")
+    ops = {r.operation for r in spark.read.parquet(f"{state}/versions/v={second}/change_log").collect()}
+    assert ops == {"INSERT"}
+
+
 def test_summary_stream_equals_batch(spark, sf001, scratch_dir):
     log = read_table(spark, sf001, "change_log")
     staged = f"{scratch_dir}/log"
