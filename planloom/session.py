@@ -8,6 +8,8 @@ small), splits skewed shuffle partitions, and coalesces small ones.
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,14 +44,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables and cut lineage there, so the folder must
-    be visible to every executor; a missing setting is an error rather than
-    a silent fall-back to a machine-local path.
+    be visible to every executor. Where it is unset, a local session gets a
+    temporary folder of its own; on a cluster a missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = tempfile.mkdtemp(prefix="planloom-")
+        spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -91,6 +96,48 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+class Scratch:
+    """Intermediate tables of one job run, in a fresh folder under the checkpoint root.
+
+    ``store`` writes a table once and reads it back, so later steps neither
+    recompute it nor depend on executors that may be lost. ``drop`` deletes a
+    stored table that no later step reads. ``finish`` stores the result and
+    deletes every other table of the run; the result's folder belongs to the
+    caller.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = new_run_dir(spark, name)
+        self._paths: list[str] = []
+
+    def new_path(self, name: str) -> str:
+        """A path for output of this run, deleted with its other tables."""
+        self._paths.append(f"{self.root}/{len(self._paths)}-{name}")
+        return self._paths[-1]
+
+    def store(self, df: DataFrame, name: str = "table") -> DataFrame:
+        path = self.new_path(name)
+        df.write.parquet(path)
+        stored = self.spark.read.schema(df.schema).parquet(path)
+        stored._scratch_path = path
+        return stored
+
+    def drop(self, *tables: DataFrame) -> None:
+        for table in tables:
+            self._delete(table._scratch_path)
+
+    def finish(self, df: DataFrame) -> DataFrame:
+        result = self.store(df, "result")
+        for path in self._paths[:-1]:
+            self._delete(path)
+        return result
+
+    def _delete(self, path: str) -> None:
+        fs, p = _fs_path(self.spark, path)
+        fs.delete(p, True)
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
