@@ -103,6 +103,31 @@ def _confirm(pairs: DataFrame, signed: DataFrame, texts: DataFrame, scratch: Scr
         .select("a", "b"), "links")
 
 
+def _pairs_to_try(members: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Pairs (a, b) in different groups so far: a few for each member of a table bucket.
+
+    A member is paired with the bucket's center, the member that met most
+    others over all tables: copies of one text differ less from the text than
+    from each other. It is also paired with its neighbour by id, and with
+    its neighbour among those outside the center's group, which finds copies
+    that share their changes. The order is the same in every bucket, so the
+    pairs repeat and their number grows with the documents, not with the
+    square of a group.
+    """
+    bucket = Window.partitionBy("table_key")
+    rows = (members.join(grouped.withColumnRenamed("node", "rep"), "rep", "left")
+            .withColumn("component", F.coalesce("component", "rep"))
+            .withColumn("center", F.max(F.struct("met", "rep", "component")).over(bucket))
+            .withColumn("outside", F.col("component") != F.col("center.component"))
+            .withColumn("divided", F.max("outside").over(bucket)).where("divided"))
+    this = F.struct("rep", "component")
+    rows = rows.select(this.alias("x"), F.array(
+        F.struct("center.rep", "center.component"), F.lag(this).over(bucket.orderBy("rep")),
+        F.lag(this).over(bucket.orderBy("outside", "rep"))).alias("others")).select("x", F.explode("others").alias("y"))
+    return (rows.where("x.component <> y.component")
+            .select(F.greatest("x.rep", "y.rep").alias("a"), F.least("x.rep", "y.rep").alias("b")).distinct())
+
+
 def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents whose 5-word shingle sets have a Jaccard similarity of 0.75 or more.
 
@@ -118,9 +143,9 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     columns are ignored. An empty table gives an empty result.
 
     Documents with equal sets are merged before the search, so a group of
-    exact copies costs one row per table however large it is. Within a table
-    bucket, documents are first compared with two of its members; only those
-    that no link has joined to the rest by then are compared with all others.
+    exact copies costs one row per table however large it is. Members of a
+    bucket are compared in rounds, each with a few others outside its group so
+    far, until a round finds no link.
     """
     scratch = Scratch(docs.sparkSession, "near-copies")
     texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
@@ -136,30 +161,21 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
         signed.select("rep", F.explode("left_keys").alias("left_key"), "right_keys")
         .select("rep", "left_key", F.explode("right_keys").alias("right_key"))
         .select("rep", F.xxhash64("left_key", "right_key").alias("table_key"))
-        .withColumns({"low": F.min("rep").over(in_table), "high": F.max("rep").over(in_table)})
-        .where("low < high"), "buckets")
-    to_ends = buckets.select(F.col("rep").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a <> b")
-    tried = scratch.store(to_ends.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
-                          "tried")
-    links = _confirm(tried, signed, texts, scratch)
-
-    grouped = components(links, scratch)
-    members = (buckets.select("rep", "table_key").join(grouped.withColumnRenamed("node", "rep"), "rep", "left")
-               .withColumn("component", F.coalesce("component", "rep")))
-    per_part = members.groupBy("table_key", "component").agg(F.count("*").alias("size"))
-    divided = (per_part.groupBy("table_key").agg(F.max_by("component", F.struct("size", "component")).alias("main"),
-                                                 F.count("*").alias("parts")).where("parts > 1").drop("parts"))
-    members = scratch.store(members.join(divided, "table_key")
-                            .join(signed.select("rep", "n_shingles", "minhashes"), "rep"), "divided")
-    apart = members.where("component <> main").select(
-        "table_key", *[F.col(c).alias(f"other_{c}") for c in ("rep", "component", "n_shingles", "minhashes")])
-    left_over = (apart.join(members, "table_key")
-                 .where((F.col("component") != F.col("other_component")) & _sizes_fit("n_shingles", "other_n_shingles")
-                        & _hashes_agree("minhashes", "other_minhashes"))
-                 .select(F.greatest("rep", "other_rep").alias("a"), F.least("rep", "other_rep").alias("b")).distinct())
-    left_over = scratch.store(left_over.join(tried, ["a", "b"], "left_anti"), "left-over")
-    if not left_over.isEmpty():
-        grouped = components(links.union(_confirm(left_over, signed, texts, scratch)), scratch)
+        .withColumn("size", F.count("*").over(in_table)).where("size > 1"), "buckets")
+    met = buckets.groupBy("rep").agg(F.sum("size").alias("met"))
+    members = scratch.store(buckets.join(met, "rep").select("rep", "table_key", "met"), "members")
+
+    links = tried = None
+    grouped = members.select(F.col("rep").alias("node"), F.col("rep").alias("component")).distinct()
+    while True:
+        pairs = _pairs_to_try(members, grouped)
+        pairs = scratch.store(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
+        confirmed = _confirm(pairs, signed, texts, scratch)
+        if links is not None and confirmed.isEmpty():
+            break
+        links = confirmed if links is None else links.union(confirmed)
+        tried = pairs if tried is None else tried.union(pairs)
+        grouped = components(links, scratch)
 
     found = (signed.select(*same_set, "rep").join(grouped.withColumnRenamed("node", "rep"), "rep", "left")
              .select(*same_set, F.coalesce("component", "rep").alias("component")))
