@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planloom.llm import language, mixing, near_copies, near_vectors, packing, quality, secrets, toxicity, warc
+from planloom.llm import (
+    language, mixing, near_copies, near_vectors, packing, passages, quality, secrets, toxicity, warc)
 from planloom.session import Scratch
 from planloom.tables import table_path
 
@@ -53,6 +54,11 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return secrets.scan_texts(docs, secrets.fit_tagger(docs))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that several documents share."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
 def pack_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Place of every document's tokens in packed training sequences, with checksums for the ids."""
     pieces = packing.token_pieces(_table(spark, folder, "documents"), tokenizer or default_tokenizer(), with_ids=False)

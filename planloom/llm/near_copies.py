@@ -82,20 +82,13 @@ def _hashes_agree(a: str, b: str) -> Column:
     return F.expr(f"size(filter(zip_with({a}, {b}, (x, y) -> x = y), same -> same)) >= {LEAST_AGREEING}")
 
 
-def _confirm(pairs: DataFrame, signed: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough.
-
-    Sizes and minhashes rule out most chance pairs first; shingle sets are
-    then built only for documents that are still in a pair.
-    """
+def _confirm(pairs: DataFrame, signed: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough; sizes and minhashes rule out chance pairs first."""
     facts = signed.select("rep", "n_shingles", "minhashes")
     likely = scratch.store(
         pairs.join(facts.toDF("a", "a_size", "a_hashes"), "a").join(facts.toDF("b", "b_size", "b_hashes"), "b")
         .where(_sizes_fit("a_size", "b_size") & _hashes_agree("a_hashes", "b_hashes"))
         .select("a", "b").distinct(), "likely")
-    involved = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-    sets = scratch.store(texts.join(involved, "doc_id", "left_semi").select("doc_id", "text")
-                         .mapInArrow(_gather_sets, "doc_id BIGINT, shingles ARRAY<BIGINT>"), "sets")
     shared = F.size(F.array_intersect("a_set", "b_set"))
     return scratch.store(
         likely.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
@@ -165,12 +158,17 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     met = buckets.groupBy("rep").agg(F.sum("size").alias("met"))
     members = scratch.store(buckets.join(met, "rep").select("rep", "table_key", "met"), "members")
 
+    # Always a merge join: the ids grow with the table, so they are no side to broadcast.
+    in_bucket = members.select(F.col("rep").alias("doc_id")).distinct().hint("merge")
+    sets = scratch.store(texts.join(in_bucket, "doc_id", "left_semi").select("doc_id", "text")
+                         .mapInArrow(_gather_sets, "doc_id BIGINT, shingles ARRAY<BIGINT>"), "sets")
+
     links = tried = None
     grouped = members.select(F.col("rep").alias("node"), F.col("rep").alias("component")).distinct()
     while True:
         pairs = _pairs_to_try(members, grouped)
         pairs = scratch.store(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        confirmed = _confirm(pairs, signed, texts, scratch)
+        confirmed = _confirm(pairs, signed, sets, scratch)
         if links is not None and confirmed.isEmpty():
             break
         links = confirmed if links is None else links.union(confirmed)
