@@ -91,11 +91,11 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     an id or without words are left out, and of rows that share an id one is used.
     """
     taken = (mix_sources(docs).where("doc_id IS NOT NULL AND size > 0")
-             .groupBy("doc_id").agg(F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias("__copies"),
-                                    F.min("finish").alias("__finish"), F.count("*").alias("__rows"))
-             .where("__copies > 0"))
-    rows = docs.join(taken, "doc_id")
-    rows = rows.where("__rows = 1").unionByName(rows.where("__rows > 1").dropDuplicates(["doc_id"]))
-    return (rows.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies")))
-            .repartitionByRange(F.col("__finish") + F.col("__copy"), "doc_id")
-            .sortWithinPartitions(F.col("__finish") + F.col("__copy"), "doc_id").select(docs.columns))
+             .groupBy(F.col("doc_id").alias("id")).agg(
+                 F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias("copies"),
+                 F.min("finish").alias("finish"), F.count("*").alias("rows")).where("copies > 0"))
+    rows = docs.select(F.col("doc_id").alias("id"), F.struct(*docs.columns).alias("document")).join(taken, "id")
+    rows = rows.where("rows = 1").unionByName(rows.where("rows > 1").dropDuplicates(["id"]))
+    served = F.col("finish") + F.col("copy")
+    return (rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).repartitionByRange(served, "id")
+            .sortWithinPartitions(served, "id").select("document.*"))

@@ -41,8 +41,8 @@ class _Lines:
         breaks = np.flatnonzero(data == 0x0A)
         start = np.unique(np.concatenate([offsets[:-1][np.diff(offsets) > 0], breaks + 1]))
         start = start[start < len(data)]
-        end = np.append(start[1:], len(data))
-        end = end - (data[end - 1] == 0x0A) if len(end) else end
+        end = np.append(start[1:], len(data))[:len(start)]
+        end = end - (data[end - 1] == 0x0A)
         first = np.searchsorted(words.start, start)
         count = np.diff(np.append(first, len(words.start)))
         some = count > 0
