@@ -68,10 +68,6 @@ def type_name(type_id: Column) -> Column:
     return F.element_at(_literal_map(ACTIVITY_TYPES), type_id)
 
 
-def form_name(form_id: Column) -> Column:
-    return F.element_at(_literal_map(CONTROL_FORMS), form_id)
-
-
 def activity_types_df(spark: SparkSession) -> DataFrame:
     """The four fixed activity types as a tiny DataFrame (safe to broadcast)."""
     return spark.createDataFrame(sorted(ACTIVITY_TYPES.items()), "id BIGINT, name STRING")

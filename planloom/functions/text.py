@@ -58,12 +58,6 @@ def hours_value(col: Column | str) -> Column:
             .when(s.rlike(NUMBER_PATTERN), s.try_cast("double")))
 
 
-def unparsable(col: Column | str) -> Column:
-    """A non-null cell that is not a plain number (blank text included)."""
-    c = _c(col)
-    return c.isNotNull() & ~F.coalesce(is_number_text(c), F.lit(False))
-
-
 def first_digits(col: Column | str) -> Column:
     """First run of ASCII digits as an int, null when there is none."""
     return F.regexp_extract(_c(col), "[0-9]+", 0).try_cast("int")

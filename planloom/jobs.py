@@ -474,13 +474,6 @@ def import_roster(spark, folder):
     return edits.import_roster(t.students, t.lecturers)
 
 
-def visible_rows(spark, folder):
-    t = Tables(spark, folder)
-    return policies.visible_rows(t.lecturers, t.students)
-
-
-# ------------------------------------------------------------------ streams
-
 def stream_plans(spark, folder, run_time=None):
     """Stream the manifest (one file per micro-batch) through the plan loader to completion."""
     from .streaming import plans as plan_stream

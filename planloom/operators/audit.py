@@ -208,12 +208,3 @@ def job_details(ledger: DataFrame) -> DataFrame:
         "task_id", "input_file", "status", "created_at", "started_at", "completed_at",
         _statistics().alias("statistics"), "result_summary", "error_message",
         duration_seconds(F.col("started_at"), F.col("completed_at")).alias("duration_seconds"))
-
-
-RECENT_ERRORS_SQL = """
-SELECT (row_number() OVER (ORDER BY timestamp DESC, id DESC))::INTEGER AS position,
-  id, timestamp, error_type, severity, row_number, field_name, message, source_data,
-  etl_session_id, file_name
-FROM etl_errors WHERE severity = 'error'
-ORDER BY timestamp DESC, id DESC LIMIT 50
-"""

@@ -80,14 +80,6 @@ def cascade_rekey(activities: DataFrame, type_map: dict[int, int], form_map: dic
                              "theme_id", remap("control_form_id", form_map).alias("control_form_id"))
 
 
-def rekey_lookup(lookup: DataFrame, mapping: dict[int, int]) -> DataFrame:
-    parts = []
-    for old, new in sorted(mapping.items()):
-        parts += [F.lit(old).cast("bigint"), F.lit(new).cast("bigint")]
-    return lookup.withColumn("id", F.coalesce(F.try_element_at(F.create_map(*parts), F.col("id")),
-                                              F.col("id")))
-
-
 def insert_disciplines(disciplines: DataFrame, lecturers: DataFrame, submissions: DataFrame
                        ) -> tuple[DataFrame, DataFrame]:
     """Screen submissions (source_id, name, course, ects_credits, lecturer_id) and append accepted ones.

@@ -174,14 +174,6 @@ def results_of(status: DataFrame, files: DataFrame, stats: DataFrame) -> DataFra
                          "failure", "sections_created", "themes_created", "activities_created")
 
 
-def write_tables(spark: SparkSession, result: merge.MergeResult, out_dir: str) -> dict[str, DataFrame]:
-    after = {}
-    for name in STORED:
-        getattr(result, name).write.parquet(f"{out_dir}/{name}")
-        after[name] = spark.read.parquet(f"{out_dir}/{name}")
-    return after
-
-
 def load_plans(spark: SparkSession, inputs: Inputs, out_dir: str,
                run_time: dt.datetime | None = None, write_workbooks: bool = False) -> DataFrame:
     """Load every submitted plan; returns one result row per plan (read back from ``out_dir``).

@@ -1,9 +1,7 @@
-"""Row visibility and edit permissions for people and disciplines.
+"""Edit permissions for people and disciplines.
 
 These are data filters, not a security boundary: they answer "which rows may
-this person see or change" for whole tables of principals at once. Unlike a
-comparison of bare ids, a viewer's own row is matched on both the table
-(lecturer or student) and the id.
+this person change" for whole tables of edits at once.
 """
 
 from __future__ import annotations
@@ -13,51 +11,6 @@ from pyspark.sql import functions as F
 
 ADMIN = "admin"
 SELF_EDITABLE = ("full_name", "email", "password_hash")
-# Largest admin list that is spread to every row as a constant; above this the
-# admin rows are joined instead.
-MAX_INLINE_ADMINS = 10_000
-
-
-def _people(lecturers: DataFrame, students: DataFrame) -> DataFrame:
-    return (lecturers.select(F.lit("lecturer").alias("person_type"), F.col("id").alias("person_id"), "role")
-            .unionByName(students.select(F.lit("student").alias("person_type"),
-                                         F.col("id").alias("person_id"), "role"))
-            .dropDuplicates(["person_type", "person_id"]))
-
-
-def visible_rows(lecturers: DataFrame, students: DataFrame) -> DataFrame:
-    """One row per (viewer_type, viewer_id, person_type, person_id) the viewer may see.
-
-    An admin sees every lecturer and student row; anyone else sees their own
-    row only. Admins are few, so their list is checked for size and then
-    attached to each person row, which stays in its own partition.
-    """
-    people = _people(lecturers, students)
-    admins = people.filter(F.col("role") == F.lit(ADMIN)).select("person_type", "person_id")
-    n_admins = admins.count()
-    own = (people.filter(~F.coalesce(F.col("role") == F.lit(ADMIN), F.lit(False)))
-           .select(F.col("person_type").alias("viewer_type"), F.col("person_id").alias("viewer_id"),
-                   "person_type", "person_id"))
-    if n_admins == 0:
-        return own
-    if n_admins <= MAX_INLINE_ADMINS:
-        pairs = [F.struct(F.lit(r["person_type"]).alias("t"), F.lit(r["person_id"]).cast("bigint").alias("i"))
-                 for r in admins.collect()]
-        seen_by_admins = (people.select("person_type", "person_id",
-                                        F.explode(F.array(*pairs)).alias("v"))
-                          .select(F.col("v.t").alias("viewer_type"), F.col("v.i").alias("viewer_id"),
-                                  "person_type", "person_id"))
-    else:
-        # Many admins: hash people into buckets and copy every admin into each
-        # bucket, so the pairs are produced evenly across tasks.
-        buckets = int(people.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        spread = people.withColumn("__b", F.pmod(F.xxhash64("person_type", "person_id"), F.lit(buckets)))
-        copies = admins.select(F.col("person_type").alias("viewer_type"),
-                               F.col("person_id").alias("viewer_id"),
-                               F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).cast("bigint").alias("__b"))
-        seen_by_admins = (spread.join(copies, "__b")
-                          .select("viewer_type", "viewer_id", "person_type", "person_id"))
-    return own.unionByName(seen_by_admins)
 
 
 def permitted_updates(edits: DataFrame, lecturers: DataFrame) -> DataFrame:

@@ -158,18 +158,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than the cluster has cores.
-
-    Row-wise work that is heavy per row (regular expressions, JSON parsing)
-    would otherwise run in a handful of tasks when a table is stored in few
-    large row groups; big tables already arrive in many splits and are left
-    alone, so no shuffle is added for them.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def run_concurrently(steps, max_workers: int = 4) -> list:
     """Run independent Spark actions (callables) at the same time and return their results.
 

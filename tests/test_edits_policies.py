@@ -68,19 +68,6 @@ def test_insert_and_patch_disciplines(spark):
                                             ("unknown_id", None, None)], key=str)
 
 
-def test_visible_rows_match_rule(spark, sf001):
-    lect = read_table(spark, sf001, "lecturers")
-    stud = read_table(spark, sf001, "students")
-    people = [("lecturer", r.id, r.role) for r in lect.collect()] + [("student", r.id, r.role) for r in stud.collect()]
-    expected = set()
-    for vt, vid, role in people:
-        for pt, pid, _ in people:
-            if role == "admin" or (vt, vid) == (pt, pid):
-                expected.add((vt, vid, pt, pid))
-    got = [tuple(r) for r in policies.visible_rows(lect, stud).collect()]
-    assert len(got) == len(set(got)) and set(got) == expected
-
-
 def test_permitted_updates(spark):
     lect = spark.createDataFrame([(1, "А", "a@x", "admin"), (2, "Б", "b@x", None), (3, "В", "c@x", "lecturer")],
                                  "id BIGINT, full_name STRING, email STRING, role STRING")
