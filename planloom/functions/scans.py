@@ -8,8 +8,8 @@ run the scan as a parallel prefix computation instead:
 
 1. rows are cut into chunks (``chunk`` is non-decreasing in the order);
    each (group, chunk) is scanned by a window in its own task;
-2. each chunk's total is aggregated (no extra shuffle: the data is already
-   partitioned by (group, chunk));
+2. each chunk's total is aggregated, from the scanned rows or from a cheaper
+   source with the same totals, so that only one row per chunk is shuffled;
 3. chunk totals, one row per chunk, are scanned per group to give the carry
    from all earlier chunks, and joined back on (group, chunk).
 
@@ -35,12 +35,15 @@ def chunk_of(position: Column | str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> Co
 
 
 def prefix_scan(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                chunk_col: str, aggs: Sequence[tuple[str, str, Column]]) -> DataFrame:
+                chunk_col: str, aggs: Sequence[tuple[str, str, Column]],
+                totals_from: DataFrame | None = None) -> DataFrame:
     """Add one running aggregate column per ``(name, kind, expr)`` in ``aggs``.
 
     The value for a row aggregates ``expr`` over all rows of its group whose
     order is at or before the row (inclusive), ``kind`` being ``sum``, ``max``
     or ``min``. ``sum`` columns are 0 where nothing precedes; max/min are null.
+    Chunk totals are taken from ``totals_from`` if given: rows with the same
+    columns before they were shuffled.
     """
     group_cols = list(group_cols)
     keys = group_cols + [chunk_col]
@@ -49,7 +52,7 @@ def prefix_scan(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[s
     local = df.select("*", *[
         _FUNCS[kind](expr).over(w_local).alias(f"__local_{name}") for name, kind, expr in aggs
     ])
-    totals = local.groupBy(*keys).agg(*[
+    totals = (local if totals_from is None else totals_from).groupBy(*keys).agg(*[
         _FUNCS[kind](expr).alias(f"__chunk_{name}") for name, kind, expr in aggs
     ])
     w_chunks = (Window.partitionBy(*group_cols).orderBy(chunk_col)

@@ -97,33 +97,40 @@ def validation_reports(spark, folder):
     return quality.validation_reports(_rows(spark, folder))
 
 
-def valid_sheet(rows: DataFrame) -> DataFrame:
-    """The classified sheet of plans without blocking issues, stored once for reuse.
+def checked_sheet(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The classified sheet of all plans, stored once for reuse, and their issues.
 
-    The sheet is built per plan, so it runs alongside the issue scan and is
-    restricted to the valid plans afterwards.
+    Results are computed per plan, so callers aggregate the sheet first and
+    leave out plans with blocking issues (``quality.valid_rows``) from the few
+    rows that remain.
     """
-    found, whole = run_concurrently([lambda: materialize(quality.issues(rows), "issues"),
-                                     lambda: materialize(sheet.sheet(rows), "sheet")])
-    return whole.join(quality.error_plan_ids(found), "plan_id", "left_anti")
+    return tuple(run_concurrently([lambda: materialize(sheet.sheet(rows), "sheet"),
+                                   lambda: materialize(quality.issues(rows), "issues")]))
 
 
 # ------------------------------------------------------------------ hours
 
 def theme_hours(spark, folder):
-    return hours.theme_hours(valid_sheet(_rows(spark, folder)))
+    whole, found = checked_sheet(_rows(spark, folder))
+    return quality.valid_rows(hours.theme_hours(whole), found)
 
 
 def plan_totals(spark, folder):
-    return hours.plan_totals(valid_sheet(_rows(spark, folder)))
+    whole, found = checked_sheet(_rows(spark, folder))
+    return quality.valid_rows(hours.plan_totals(whole), found)
 
 
 def section_subtotals(spark, folder):
-    return hours.section_subtotals(hours.reportable(valid_sheet(_rows(spark, folder))))
+    return _of_reportable(hours.section_subtotals, _rows(spark, folder))
 
 
 def structure_report(spark, folder):
-    return hours.structure_report(hours.reportable(valid_sheet(_rows(spark, folder))))
+    return _of_reportable(hours.structure_report, _rows(spark, folder))
+
+
+def _of_reportable(measure, rows: DataFrame) -> DataFrame:
+    whole, found = checked_sheet(rows)
+    return quality.valid_rows(measure(whole), found).join(hours.one_word_section_plans(whole), "plan_id", "left_anti")
 
 
 # ------------------------------------------------------------------ summaries
@@ -332,11 +339,10 @@ def job_details(spark, folder):
 # ------------------------------------------------------------------ merges
 
 def _loadable(spark, folder):
-    """Sheet of valid plans listed in the manifest, and the manifest of those plans."""
+    """Sheet of all plans, and the manifest of those without blocking issues."""
     t = Tables(spark, folder)
-    plans = merge.manifest(t.plan_files)
-    rows = t.plan_rows.join(plans.select("plan_id"), "plan_id", "left_semi")
-    return valid_sheet(rows), plans
+    whole, found = checked_sheet(t.plan_rows)
+    return whole, quality.valid_rows(merge.manifest(t.plan_files), found)
 
 
 def _merged(spark, folder) -> merge.MergeResult:
@@ -347,8 +353,7 @@ def _merged(spark, folder) -> merge.MergeResult:
 
 def upsert_semesters(spark, folder):
     t = Tables(spark, folder)
-    sh, _ = _loadable(spark, folder)
-    return merge.upsert_semesters(t.semesters, sheet.sheet_semesters(sh))
+    return merge.upsert_semesters(t.semesters, merge.build_batch(*_loadable(spark, folder)).semesters)
 
 
 def upsert_sections(spark, folder):
@@ -368,13 +373,11 @@ def load_statistics(spark, folder):
 
 
 def latest_activities(spark, folder):
-    sh, plans = _loadable(spark, folder)
-    recs = (sheet.activity_records(sh)
-            .filter(F.col("section").isNotNull() & F.col("theme").isNotNull())
-            .join(plans, "plan_id").join(sheet.sheet_semesters(sh), "plan_id"))
+    named = merge.build_batch(*_loadable(spark, folder)).activities.withColumnsRenamed(
+        {"s_name": "section", "t_name": "theme", "a_name": "name"})
     key = ["discipline_id", "semester", "section", "theme", "name"]
     best = F.max(F.struct("load_seq", "row_number", "plan_id", "type_id", "hours", "control_form_id"))
-    return (recs.groupBy(*key).agg(best.alias("w"), F.count(F.lit(1)).alias("n_rows"))
+    return (named.groupBy(*key).agg(best.alias("w"), F.sum("n_acts").alias("n_rows"))
             .select(*key, "w.plan_id", "w.row_number", "w.type_id", "w.hours", "w.control_form_id",
                     "n_rows"))
 
@@ -386,22 +389,21 @@ def admit_files(spark, folder):
     return manifest.admit_files(t.plan_files, t.disciplines)
 
 
-def _error_log_rows(spark, folder):
+def _write_error_log(spark, folder, out, run_time) -> DataFrame:
+    """Log all issues and unreadable plans under ``out``; returns the issues."""
     t = Tables(spark, folder)
     files = t.plan_files.dropDuplicates(["plan_id"])
-    rows = t.plan_rows.join(files.select("plan_id"), "plan_id", "left_semi")
-    found = materialize(quality.issues(rows), "issues")
-    valid = materialize(sheet.sheet(quality.valid_rows(rows, found)), "sheet")
-    clean_ids = files.select("plan_id").join(quality.error_plan_ids(found), "plan_id", "left_anti")
-    return files, rows, found, load.error_log_rows(files, found, load.parse_failures(valid, clean_ids, rows))
+    whole, found = checked_sheet(t.plan_rows)
+    failures = load.parse_failures(whole, quality.valid_rows(files.select("plan_id"), found), t.plan_rows)
+    log = load.error_log_rows(files, found, failures)
+    audit.with_log_ids(log, audit.max_id_of(t.etl_errors), run_time or CONSUMER_NOW).write.parquet(out)
+    return found
 
 
 def error_log(spark, folder, run_time=None):
     """Log rows for every plan issue and unreadable plan, appended under a new run folder."""
-    files, _, _, log = _error_log_rows(spark, folder)
     out = new_run_dir(spark, "error-log")
-    base = audit.max_id_of(Tables(spark, folder).etl_errors)
-    audit.with_log_ids(log, base, run_time or CONSUMER_NOW).write.parquet(out)
+    _write_error_log(spark, folder, out, run_time)
     return (spark.read.parquet(out)
             .select("etl_session_id", "file_name", "error_type", "severity", "row_number", "field_name",
                     "source_data", "message", "resolved"))
@@ -409,16 +411,9 @@ def error_log(spark, folder, run_time=None):
 
 def gate_plans(spark, folder, run_time=None):
     """Log all issues, quarantine plans with errors, pass clean plans' rows on."""
-    t = Tables(spark, folder)
-    files = t.plan_files.dropDuplicates(["plan_id"])
-    rows = t.plan_rows
-    found = materialize(quality.issues(rows), "issues")
     out = new_run_dir(spark, "gate")
-    log = audit.error_log(found.select(*quality.ISSUE_COLUMNS),
-                          spark.createDataFrame([], "plan_id BIGINT, message STRING"), files)
-    audit.with_log_ids(log, audit.max_id_of(t.etl_errors), run_time or CONSUMER_NOW) \
-        .write.parquet(f"{out}/etl_errors")
-    clean, quarantined = load.gate(rows, found)
+    found = _write_error_log(spark, folder, f"{out}/etl_errors", run_time)
+    clean, quarantined = load.gate(_rows(spark, folder), found)
     quarantined.write.parquet(f"{out}/quarantine")
     clean.write.parquet(f"{out}/clean")
     return spark.read.parquet(f"{out}/clean")
@@ -433,15 +428,13 @@ def load_plans(spark, folder, run_time=None):
 def refresh_summaries(spark, folder):
     t = Tables(spark, folder)
     out = new_run_dir(spark, "summaries")
-    return load.refresh_summaries({"sections": t.sections, "themes": t.themes, "activities": t.activities,
-                                   "semesters": t.semesters, "disciplines": t.disciplines}, out)
+    return load.refresh_summaries(spark, t, out)
 
 
 def export_reports(spark, folder):
     """One formatted structure workbook per accepted plan."""
     out = new_run_dir(spark, "reports")
-    report = materialize(hours.structure_report(hours.reportable(valid_sheet(_rows(spark, folder)))),
-                         "report-rows")
+    report = materialize(structure_report(spark, folder), "report-rows")
     reports.export_reports(report, f"{out}/workbooks").write.parquet(f"{out}/index")
     return spark.read.parquet(f"{out}/index")
 

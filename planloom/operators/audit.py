@@ -15,16 +15,20 @@ from pyspark.sql import functions as F
 from ..functions import text as T
 from ..functions.ids import assign_ids, max_id
 from ..functions.scans import ordinal
+from ..session import materialize
 
 
 def _newest_first(df: DataFrame, ts: str, tie: str, name: str = "position") -> DataFrame:
     """Number rows 1, 2, ... newest first (ties by ``tie`` descending).
 
-    Chunked by day, so numbering never needs the whole table in one task.
+    Rows are placed in ranges of the order, each numbered in its own task,
+    however many share a day. The ranges are stored, so a repeated task
+    cannot move a row to another range.
     """
-    day = (-F.floor(F.unix_micros(F.col(ts).cast("timestamp")) / F.lit(86_400_000_000))).cast("long")
-    return ordinal(df.withColumn("__day", F.coalesce(day, F.lit(1 << 40))), [],
-                   [F.desc(ts), F.desc(tie)], "__day", name).drop("__day")
+    order = [F.desc(ts), F.desc(tie)]
+    placed = materialize(df.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()), "ordered")
+    return ordinal(placed, [], order, "__range", name).drop("__range")
+
 
 ERROR_LOG_COLUMNS = ["etl_session_id", "file_name", "error_type", "severity", "row_number",
                      "field_name", "source_data", "message", "resolved"]
@@ -66,6 +70,13 @@ def with_log_ids(rows: DataFrame, base: int, run_time) -> DataFrame:
         F.lit(None).cast("string").alias("stack_trace"), "resolved")
 
 
+def log_unreadable(failures: DataFrame, plan_files: DataFrame, base: int, run_time, path: str) -> None:
+    """Append one parse error per unreadable file (plan_id, message) to the error log, as new files under ``path``."""
+    no_issues = failures.sparkSession.createDataFrame(
+        [], 'plan_id BIGINT, row_number INT, column STRING, severity STRING, issue_type STRING, message STRING')
+    with_log_ids(error_log(no_issues, failures, plan_files), base, run_time).write.mode("append").parquet(path)
+
+
 def max_id_of(etl_errors: DataFrame | None) -> int:
     return 0 if etl_errors is None else max_id(etl_errors)
 
@@ -102,44 +113,24 @@ def recent_errors(etl_errors: DataFrame, limit: int = 50, severity: str | None =
 
 
 def error_reports(etl_errors: DataFrame) -> DataFrame:
-    """One readable report per run session: counts per severity, then entries by severity.
+    """One readable report per run session: counts per severity, then errors, warnings and notes by time.
 
-    Entry lines are formatted in parallel; a session's finished lines meet in
-    its report row. Times are shown to the second (``N/A`` when missing),
-    context is cut to 100 characters, and empty context is left out.
+    Errors without a session are reported per file and day, so no report grows
+    with the whole log. Context is cut to 100 characters.
     """
-    when_txt = F.coalesce(F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss"), F.lit("N/A"))
-    ctx = F.when(F.coalesce(F.length("source_data"), F.lit(0)) > 0,
-                 F.concat(F.lit("\n    Context: "), F.substring("source_data", 1, MAX_CONTEXT_CHARS)))
-    row_txt = F.when(F.col("row_number").isNotNull(), F.format_string(" (row %d)", F.col("row_number")))
-    line = F.concat(F.lit("  ["), when_txt, F.lit("] "), F.upper(F.col("error_type")),
-                    F.coalesce(row_txt, F.lit("")), F.lit(": "), F.col("message"),
-                    F.coalesce(ctx, F.lit("")))
-    sev_rank = (F.when(F.col("severity") == "error", 0).when(F.col("severity") == "warning", 1)
-                .when(F.col("severity") == "info", 2).otherwise(3))
-    session = F.coalesce(F.col("etl_session_id"), F.lit("N/A"))
-    per = etl_errors.select(session.alias("session_id"), "severity",
-                            F.struct(sev_rank.alias("r"), F.col("timestamp"), F.col("id"),
-                                     F.col("severity").alias("sev"), line.alias("line")).alias("e"))
-    grouped = per.groupBy("session_id").agg(
-        F.count(F.lit(1)).alias("total_count"),
-        F.count_if(F.col("severity") == "error").alias("error_count"),
-        F.count_if(F.col("severity") == "warning").alias("warning_count"),
-        F.count_if(F.col("severity") == "info").alias("info_count"),
-        F.sort_array(F.collect_list("e")).alias("entries"))
-
-    def block(sev: str, title: str) -> Column:
-        lines = F.transform(F.filter(F.col("entries"), lambda e: e["sev"] == sev), lambda e: e["line"])
-        return F.when(F.size(lines) > 0, F.concat(F.array(F.lit(title)), lines)).otherwise(F.array())
-
-    header = F.array(F.lit("=" * 70), F.concat(F.lit("ETL ERROR REPORT - Session: "), F.col("session_id")),
-                     F.lit("=" * 70),
-                     F.format_string("Total: %d (errors: %d, warnings: %d, info: %d)",
-                                     "total_count", "error_count", "warning_count", "info_count"))
-    body = F.concat(header, block("error", "ERRORS:"), block("warning", "WARNINGS:"),
-                    block("info", "INFO:"), F.array(F.lit("=" * 70)))
-    return grouped.select("session_id", "total_count", "error_count", "warning_count", "info_count",
-                          F.array_join(body, "\n").alias("report"))
+    day = F.coalesce(F.date_format("timestamp", "yyyy-MM-dd"), F.lit("no date"))
+    loose = F.concat_ws(" ", F.lit("no session,"), F.coalesce("file_name", F.lit("no file")), day)
+    line = F.concat_ws(" ", F.lit("-"), F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss"), "error_type", "severity",
+                       F.concat(F.lit("in row "), F.col("row_number").cast("string")), F.lit("|"), "message",
+                       F.concat(F.lit("| "), F.nullif(F.substring("source_data", 1, MAX_CONTEXT_CHARS), F.lit(""))))
+    rank = F.array_position(F.array(*map(F.lit, ("error", "warning", "info"))), F.col("severity"))
+    entry = F.struct(rank.alias("rank"), "timestamp", "id", line.alias("line"))
+    counts = {f"{s}_count": F.count_if(F.col("severity") == s) for s in ("error", "warning", "info")}
+    grouped = etl_errors.groupBy(F.coalesce("etl_session_id", loose).alias("session_id")).agg(
+        F.count(F.lit(1)).alias("total_count"), *[count.alias(name) for name, count in counts.items()],
+        F.sort_array(F.collect_list(entry))["line"].alias("lines"))
+    title = F.format_string("Run %s: %d errors, %d warnings, %d notes", "session_id", *counts)
+    return grouped.select("session_id", "total_count", *counts, F.concat_ws("\n", title, "lines").alias("report"))
 
 
 def distinct_events(job_events: DataFrame) -> DataFrame:

@@ -58,17 +58,15 @@ def json_image(columns: list[str]) -> Column:
 
 
 def parse_image(col: Column) -> Column:
-    """Image as a string map; numbers keep their text, nested values their JSON."""
-    return F.from_json(col, "map<string,string>")
+    """Image as a map from keys to values as JSON text, so texts stay quoted."""
+    return F.transform_values(F.from_json(col, "map<string,variant>"), lambda _, value: F.to_json(value))
 
 
 def values_differ(a: Column, b: Column) -> Column:
     """Null-safe inequality of two JSON value texts; numbers compare by value."""
-    da, db = a.try_cast("double"), b.try_cast("double")
-    return (F.when(a.isNull() & b.isNull(), F.lit(False))
-            .when(a.isNull() | b.isNull(), F.lit(True))
-            .when(da.isNotNull() & db.isNotNull(), da != db)
-            .otherwise(a != b))
+    a, b = (F.coalesce(value, F.lit("null")) for value in (a, b))
+    same_number = a.try_cast("decimal(38,10)") == b.try_cast("decimal(38,10)")
+    return (a != b) & ~F.coalesce(same_number, F.lit(False))
 
 
 def differing_keys(old_map: Column, new_map: Column) -> Column:

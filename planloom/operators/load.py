@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,8 +47,8 @@ class Inputs:
 
 
 def parse_failures(sheet_df: DataFrame, plan_ids: DataFrame, rows: DataFrame) -> DataFrame:
-    """(plan_id, message) for plans that cannot be reported: one-word sections or no rows."""
-    one_word = hours.one_word_section_plans(sheet_df).withColumn("message", F.lit(ONE_WORD_SECTION))
+    """(plan_id, message) for those of ``plan_ids`` that cannot be reported: one-word sections or no rows."""
+    one_word = hours.one_word_section_plans(sheet_df).join(plan_ids, "plan_id", "left_semi").withColumn("message", F.lit(ONE_WORD_SECTION))
     empty = (plan_ids.join(rows.select("plan_id").distinct(), "plan_id", "left_anti")
              .withColumn("message", F.lit(NO_ROWS)))
     return one_word.unionByName(empty)
@@ -64,24 +65,22 @@ def gate(rows: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
     return (distinct.join(bad, "plan_id", "left_anti"), distinct.join(bad, "plan_id", "left_semi"))
 
 
-def refresh_summaries(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
+def refresh_summaries(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
     """Recompute and write the five summaries; one status row per summary.
 
-    A failed summary is reported with its message and does not stop the others.
+    A summary that fails, even because a table or column is missing, is
+    reported with its message and does not stop the others.
     """
-    spark = tables["sections"].sparkSession
-    frames = summaries.all_summaries(tables["sections"], tables["themes"], tables["activities"],
-                                     tables["semesters"], tables["disciplines"])
     def refresh(item):
         pos, name = item
         try:
-            frames[name].write.mode("overwrite").parquet(f"{out_dir}/{name}")
+            summaries.STORED_SUMMARIES[name](tables).write.mode("overwrite").parquet(f"{out_dir}/{name}")
             return (pos, name, True, None)
         except Exception as exc:
             return (pos, name, False, str(exc).splitlines()[0] if str(exc) else repr(exc))
 
     status = run_concurrently([lambda item=item: refresh(item)
-                               for item in enumerate(summaries.SUMMARY_NAMES, start=1)], max_workers=5)
+                               for item in enumerate(summaries.STORED_SUMMARIES, start=1)], max_workers=5)
     return spark.createDataFrame(status, "position INT, view_name STRING, refreshed BOOLEAN, error STRING")
 
 
@@ -124,8 +123,8 @@ class Prepared:
     status:   plan_id, error_count, warning_count, failure (null when the plan loads)
     found:    sheet issues of the plans
     failures: (plan_id, message) parse failures of otherwise valid plans
-    sheet:    classified sheet rows of the plans that load
-    batch:    their contribution to the stored hierarchy
+    sheet:    classified sheet rows of all plans
+    batch:    what the plans that load contribute to the stored hierarchy
     """
     status: DataFrame
     found: DataFrame
@@ -133,24 +132,28 @@ class Prepared:
     sheet: DataFrame
     batch: merge.Batch
 
+    def reports(self) -> DataFrame:
+        """Structure report rows of the plans that load."""
+        loaded = self.status.filter(F.col("failure").isNull()).select("plan_id")
+        return hours.structure_report(self.sheet).join(loaded, "plan_id", "left_semi")
+
 
 def prepare(files: DataFrame, plan_rows: DataFrame, disciplines: DataFrame) -> Prepared:
     """Validate, admit and gate the plans of ``files`` (one manifest row per plan)."""
     plan_ids = files.select("plan_id")
     rows = plan_rows.join(plan_ids, "plan_id", "left_semi")
     # The sheet is computed per plan, so it can be built alongside the issue
-    # scan and restricted to the valid plans afterwards.
+    # scan; results are restricted to the valid plans after they are aggregated.
     found, whole_sheet = run_concurrently([lambda: materialize(quality.issues(rows), "issues"),
                                            lambda: materialize(sheet.sheet(rows), "sheet")])
     verdicts = quality.verdicts_from(plan_ids, found)
     admission = admit_files(files, disciplines)
-    valid_sheet = whole_sheet.join(quality.error_plan_ids(found), "plan_id", "left_anti")
     failures = materialize(parse_failures(
-        valid_sheet, plan_ids.join(quality.error_plan_ids(found), "plan_id", "left_anti"), rows),
+        whole_sheet, plan_ids.join(quality.error_plan_ids(found), "plan_id", "left_anti"), rows),
         "parse-failures")
     status = (verdicts.join(admission.select("plan_id", "admitted", "reason"), "plan_id", "left")
               .join(failures.select("plan_id", F.col("message").alias("__parse")), "plan_id", "left"))
-    failure = (F.when(F.col("error_count") > 0, F.format_string("Validation failed: %d error(s)",
+    failure = (F.when(F.col("error_count") > 0, F.format_string("Sheet has %d blocking issues",
                                                                 F.col("error_count")))
                .when(~F.coalesce(F.col("admitted"), F.lit(False)),
                      F.concat(F.lit("File not admitted: "), F.coalesce(F.col("reason"), F.lit("unknown"))))
@@ -158,9 +161,8 @@ def prepare(files: DataFrame, plan_rows: DataFrame, disciplines: DataFrame) -> P
     status = materialize(status.select("plan_id", "error_count", "warning_count",
                                        failure.alias("failure")), "status")
     completed = status.filter(F.col("failure").isNull()).select("plan_id")
-    load_sheet = valid_sheet.join(completed, "plan_id", "left_semi")
     plans = merge.manifest(files).join(completed, "plan_id", "left_semi")
-    return Prepared(status, found, failures, load_sheet, merge.build_batch(load_sheet, plans))
+    return Prepared(status, found, failures, whole_sheet, merge.build_batch(whole_sheet, plans))
 
 
 def results_of(status: DataFrame, files: DataFrame, stats: DataFrame) -> DataFrame:
@@ -194,8 +196,7 @@ def load_plans(spark: SparkSession, inputs: Inputs, out_dir: str,
     base_error = max_id(inputs.etl_errors) if inputs.etl_errors is not None else 0
 
     def write_report():
-        report = hours.structure_report(hours.reportable(prep.sheet))
-        report.write.parquet(f"{out_dir}/reports/rows")
+        prep.reports().write.parquet(f"{out_dir}/reports/rows")
         if write_workbooks:
             from ..sources.reports import export_reports
             export_reports(spark.read.parquet(f"{out_dir}/reports/rows"),
@@ -221,8 +222,10 @@ def load_plans(spark: SparkSession, inputs: Inputs, out_dir: str,
         change_rows(before, after, base_change, run_time).write.parquet(f"{out_dir}/change_log")
 
     def write_summaries():
-        refresh_summaries({**after, "disciplines": inputs.disciplines}, f"{out_dir}/summaries") \
-            .write.parquet(f"{out_dir}/summary_status")
+        status = refresh_summaries(spark, {**after, "disciplines": inputs.disciplines}, f"{out_dir}/summaries")
+        status.write.parquet(f"{out_dir}/summary_status")
+        if failed := status.filter("NOT refreshed").collect():
+            raise RuntimeError(f"summaries not written, nothing is published: {failed}")
 
     run_concurrently([write_changes, write_summaries])
     _commit(spark, out_dir, ["tables/" + n for n in STORED]

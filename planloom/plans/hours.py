@@ -16,21 +16,24 @@ from ..functions import text as T
 from ..functions.scans import DEFAULT_CHUNK_ROWS, chunk_of, ordinal, prefix_scan
 from .sheet import row_total
 
-DEC = "decimal(28,10)"
+DEC = "decimal(38,10)"
 MEASURES = ["total", "lectures", "practical", "lab", "individual", "self"]
 
 
 def _dsum(cond: Column, value: Column) -> Column:
+    """Exact sum of ``value`` where ``cond``; null, never smaller, if a value or the sum does not fit."""
     v = F.coalesce(value, F.lit(0.0)).try_cast(DEC)
-    return F.sum(F.when(cond, v).otherwise(F.lit(0).cast(DEC)))
+    return F.when(F.count_if(cond & v.isNull()) == 0, F.try_sum(F.when(cond, v).otherwise(_zero())))
 
 
 def _zero() -> Column:
     return F.lit(0).cast(DEC)
 
 
-def _as_double(cols=MEASURES) -> list[Column]:
-    return [F.coalesce(F.col(c), _zero()).cast("double").alias(c) for c in cols]
+def _as_double(nothing: Column | None = None) -> list[Column]:
+    """The measures as doubles; zeros where ``nothing`` says that there was nothing to sum."""
+    values = {c: F.col(c).cast("double") for c in MEASURES}
+    return [(v if nothing is None else F.when(nothing, 0.0).otherwise(v)).alias(c) for c, v in values.items()]
 
 
 def theme_hours_dec(sheet_df: DataFrame) -> DataFrame:
@@ -118,7 +121,7 @@ def subtotal_label(section: Column) -> Column:
 
 def _section_sums(th_dec: DataFrame) -> DataFrame:
     return (th_dec.filter(F.col("section").isNotNull()).groupBy("plan_id", "section")
-            .agg(*[F.sum(c).alias(c) for c in MEASURES],
+            .agg(*[F.when(F.count(c) == F.count(F.lit(1)), F.try_sum(c)).alias(c) for c in MEASURES],
                  F.count(F.lit(1)).alias("n_themes")))
 
 
@@ -128,7 +131,7 @@ def section_subtotals(sheet_df: DataFrame) -> DataFrame:
     occ = section_occurrences(sheet_df)
     return (occ.join(sums, ["plan_id", "section"], "left")
             .select("plan_id", "section_pos", subtotal_label(F.col("section")).alias("label"),
-                    *_as_double()))
+                    *_as_double(F.col("n_themes").isNull())))
 
 
 def structure_report(sheet_df: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
@@ -158,7 +161,8 @@ def structure_report(sheet_df: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS)
                           *null_measures)
     subtotals = occ.select("plan_id", (F.col("start") + F.col("n_themes") + 1).alias("position"),
                            F.lit("subtotal").alias("row_kind"),
-                           subtotal_label(F.col("section")).alias("label"), *_as_double())
+                           subtotal_label(F.col("section")).alias("label"),
+                           *_as_double(F.col("n_themes") == 0))
     themes = (outline_themes(sheet_df, chunk_rows)
               .join(occ.select("plan_id", "section", "section_pos", "start"),
                     ["plan_id", "section"])

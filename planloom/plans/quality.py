@@ -38,7 +38,7 @@ def in_scope(header_rows: int = HEADER_ROWS) -> Column:
 
 
 def _fmt(c: Column) -> Column:
-    return F.coalesce(c.cast("string"), F.lit("None"))
+    return F.coalesce(c.cast("string"), F.lit("nothing"))
 
 
 def _issue(cond: Column, rule_order: int, column: str, severity: str, issue_type: str,
@@ -70,18 +70,16 @@ def _issue_structs(rules) -> list[Column]:
         bad[name] = cell.isNotNull() & value.isNull()
         if RULE_INVALID in rules:
             out.append(_issue(bad[name], 2 * i, name, "error", RULE_INVALID,
-                              F.format_string("Column '%s' contains non-numeric value: %s",
-                                              F.lit(name), cell)))
+                              F.format_string("%s is no number: %s", F.lit(name), cell)))
         if RULE_NEGATIVE in rules:
             out.append(_issue(value.isNotNull() & (value < 0), 2 * i + 1, name, "error",
                               RULE_NEGATIVE,
-                              F.format_string("Column '%s' has negative value: %s (must be >= 0)",
-                                              F.lit(name), _fmt(value))))
+                              F.format_string("%s is below zero: %s", F.lit(name), _fmt(value))))
     if RULE_EMPTY in rules:
         raw_label = F.col("label")
         out.append(_issue(raw_label.isNotNull() & (F.length(raw_label) > 0)
                           & (T.strip_ws(raw_label) == ""), 8, "A", "error", RULE_EMPTY,
-                          F.lit("Row has empty or whitespace-only name (section/theme must be named)")))
+                          F.lit("the label holds only white space")))
     if RULE_MISMATCH in rules:
         parsable = ~(bad["total"] | bad["lectures"] | bad["practical_lab"] | bad["self_work"])
         vals = [F.coalesce(F.col(f"__v_{name}"), F.lit(0.0)) for _, _, name in HOUR_CELLS]
@@ -89,8 +87,7 @@ def _issue_structs(rules) -> list[Column]:
         out.append(_issue(parsable & (total > 0) & (F.abs(total - parts) > MISMATCH_TOLERANCE),
                           9, "total", "warning", RULE_MISMATCH,
                           F.format_string(
-                              "Total hours %s != sum of components %s "
-                              "(lectures=%s + practical/lab=%s + self_work=%s)",
+                              "%s hours are stated, but the parts give %s: %s in class, %s in practice, %s alone",
                               _fmt(total), _fmt(parts), _fmt(vals[1]), _fmt(vals[2]),
                               _fmt(vals[3]))))
     return out
@@ -172,31 +169,12 @@ def validation_reports(plan_rows: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     """
     found = issues(plan_rows, rules)
     verdicts = verdicts_from(plan_rows.select("plan_id").distinct(), found)
-    line = F.format_string("  Row %4d | %-20s | %s", F.col("row_number"), F.col("issue_type"),
-                           F.col("message"))
-    lines = found.select(
-        "plan_id", "severity",
-        F.struct(F.col("row_number"), F.col("rule_order"), line.alias("line")).alias("l"))
-    grouped = lines.groupBy("plan_id").agg(
-        F.sort_array(F.collect_list(F.when(F.col("severity") == "error", F.col("l")))).alias("errs"),
-        F.sort_array(F.collect_list(F.when(F.col("severity") == "warning", F.col("l")))).alias("warns"))
-    rule = F.lit("=" * 70)
-    dash = F.lit("-" * 70)
-    errs = F.transform(F.col("errs"), lambda s: s["line"])
-    warns = F.transform(F.col("warns"), lambda s: s["line"])
-    verdict = (F.when(F.col("is_valid"), F.lit("✓ VALID - No critical errors found"))
-               .otherwise(F.format_string("✗ INVALID - %d error(s) found", F.col("error_count"))))
-    body = F.concat(
-        F.array(rule, F.lit("VALIDATION REPORT"), rule, verdict,
-                F.format_string("  Errors: %d", F.col("error_count")),
-                F.format_string("  Warnings: %d", F.col("warning_count")), F.lit("")),
-        F.when(F.size(errs) > 0, F.concat(F.array(F.lit("ERRORS (must be fixed):"), dash), errs,
-                                          F.array(F.lit("")))).otherwise(F.array()),
-        F.when(F.size(warns) > 0, F.concat(F.array(F.lit("WARNINGS (informational):"), dash),
-                                           warns, F.array(F.lit("")))).otherwise(F.array()),
-        F.array(rule))
-    return (verdicts.join(grouped, "plan_id", "left")
-            .withColumn("errs", F.coalesce("errs", F.array()))
-            .withColumn("warns", F.coalesce("warns", F.array()))
+    line = F.format_string("- row %d, %s: %s", "row_number", "severity", "message")
+    place = F.struct((F.col("severity") != "error").alias("later"), "row_number", "rule_order", line.alias("line"))
+    lines = found.groupBy("plan_id").agg(F.sort_array(F.collect_list(place))["line"].alias("lines"))
+    verdict = F.format_string("Plan %d %s: %d errors, %d warnings", "plan_id",
+                              F.when(F.col("is_valid"), "can be loaded").otherwise("must be corrected"),
+                              "error_count", "warning_count")
+    return (verdicts.join(lines, "plan_id", "left")
             .select("plan_id", "is_valid", "error_count", "warning_count",
-                    F.array_join(body, "\n").alias("report")))
+                    F.concat_ws("\n", verdict, "lines").alias("report")))

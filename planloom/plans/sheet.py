@@ -111,14 +111,14 @@ def sheet(plan_rows: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFra
     Everything is one running scan: "resolved before this row" is a running
     minimum of semester candidates, and a section or theme row that contains
     the marker only counts once a candidate precedes it, so the big table is
-    shuffled once, by (plan_id, chunk).
+    shuffled once, by (plan_id, chunk). The chunk totals are minima and maxima,
+    which repeated rows cannot change, so they come straight from the input.
     """
-    rows = (plan_rows
-            .withColumn("chunk", chunk_of("row_number", chunk_rows))
-            .repartition("plan_id", "chunk")
-            .dropDuplicates(["plan_id", "chunk", "row_number"])
-            .withColumnRenamed("label", "label_raw")
-            .withColumn("label", T.clean_label("label_raw")))
+    labelled = (plan_rows
+                .withColumn("chunk", chunk_of("row_number", chunk_rows))
+                .withColumnRenamed("label", "label_raw")
+                .withColumn("label", T.clean_label("label_raw")))
+    rows = labelled.repartition("plan_id", "chunk").dropDuplicates(["plan_id", "chunk", "row_number"])
 
     label = F.col("label")
     has_marker = label.contains(L.SEMESTER_MARKER)
@@ -131,7 +131,7 @@ def sheet(plan_rows: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFra
         ("section_marked", "max", F.when(is_section_label & has_marker, pos_label)),
         ("theme_plain", "max", F.when(is_theme_label & ~has_marker, pos_label)),
         ("theme_marked", "max", F.when(is_theme_label & has_marker, pos_label)),
-    ])
+    ], totals_from=labelled)
 
     first = F.col("first_candidate")
     # A marked row counts as a section/theme only after an earlier candidate.

@@ -75,7 +75,7 @@ class SummaryStream:
         for name in TABLES:
             apply_changes(current[name], staged, name).write.mode("overwrite").parquet(f"{out}/tables/{name}")
             after[name] = spark.read.parquet(f"{out}/tables/{name}")
-        status = load.refresh_summaries({**after, "disciplines": self.disciplines}, f"{out}/summaries")
+        status = load.refresh_summaries(spark, {**after, "disciplines": self.disciplines}, f"{out}/summaries")
         status.write.mode("overwrite").parquet(f"{out}/summary_status")
         spark.createDataFrame([(batch_id,)], "batch BIGINT").coalesce(1) \
             .write.mode("overwrite").parquet(f"{out}/_COMMITTED")

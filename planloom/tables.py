@@ -45,12 +45,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor: ``Tables(spark, folder).plan_rows`` reads one table."""
+    """Lazy accessor: ``Tables(spark, folder).plan_rows`` or ``["plan_rows"]`` reads one table."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
+    def __getitem__(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.folder, name)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

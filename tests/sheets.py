@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
+import math
+import re
+from bisect import bisect_right
 
 PLAN_ROWS_SCHEMA = ("plan_id BIGINT, row_number INT, label STRING, total_raw STRING, unused_raw STRING, "
                     "lectures_raw STRING, practical_lab_raw STRING, self_work_raw STRING, "
                     "control_raw STRING")
 
+#: Kinds of activities: place of their sum, and which of the three hour columns counts for them.
+OWN_HOURS = {"Лекція": (1, 0), "Практична": (2, 1), "Лабораторна": (3, 1), "Самостійна": (4, 2)}
+
 HEADER = [("hdr", None, None, None, None, None)] * 4
 
 
@@ -23,18 +28,18 @@ def _s(v):
     return None if v is None else str(v)
 
 
-# Fixture F1: the minimal plan of one section, one theme and four activities.
+# One section with one theme and an activity of each kind, made up for the tests.
 MINIMAL_PLAN = HEADER + [
-    ("5 СЕМЕСТР", None, None, None, None, None),
-    ("РОЗДІЛ 1. TEST", None, None, None, None, None),
-    ("Тема 1.1 Intro", None, None, None, None, None),
-    ("Лекція 1", 2, 2, 0, 0, "опитування"),
-    ("Практична 1", 2, 0, 2, 0, "захист"),
-    ("Лабораторна 1", 2, 0, 2, 0, "конспект"),
-    ("Самостійна 1", 2, 0, 0, 2, None),
+    ("4 СЕМЕСТР", None, None, None, None, None),
+    ("РОЗДІЛ 2. Річки", None, None, None, None, None),
+    ("Тема 2.3 Стік води", None, None, None, None, None),
+    ("Лекція 7", 4, 4, 0, 0, None),
+    ("Практична 7", 3, 0, 3, 0, "захист"),
+    ("Лабораторна 7", 5, 0, 5, 0, None),
+    ("Самостійна 7", 6, 0, 0, 6, "конспект"),
 ]
 
-# Fixture F9: an edge plan touching every ordering rule of the reader.
+# A plan made up for the tests, touching every ordering rule of the reader.
 EDGE_PLAN = HEADER + [
     ("СЕМЕСТР", None, None, None, None, None),
     ("3 СЕМЕСТР", None, None, None, None, None),
@@ -62,7 +67,6 @@ def py_strip(s):
 
 def py_number(s):
     """Hours as the reader sees them: None/blank -> 0, plain number -> float, junk -> None."""
-    import re
     if s is None:
         return 0.0
     t = s.strip()
@@ -74,55 +78,33 @@ def py_number(s):
 
 
 def model_plan(rows):
-    """Row-by-row model of one plan: kinds, carried labels, theme and plan sums.
+    """Kinds with carried labels, sums per (section, theme) and the semester of one plan.
 
-    ``rows`` are plan_rows tuples of one plan sorted by row_number.
-    Returns (kinds, themes, totals, semester) with Decimal sums.
+    ``rows`` are plan_rows tuples. Headings are looked up by row number, and
+    hours are summed over the finished labels. Sums are total, lectures,
+    practical, lab and self-study hours.
     """
-    import re
-    kinds, themes, section, theme, semester = {}, {}, None, None, None
-    order = []
-    totals = dict(total=Decimal(0), lectures=Decimal(0), practical=Decimal(0), lab=Decimal(0),
-                  self=Decimal(0))
+    labels = {r[1]: py_strip(r[2]) for r in sorted(rows, key=lambda r: r[1])}
+    marked = {n: re.search("[0-9]+", text) for n, text in labels.items() if "СЕМЕСТР" in text}
+    settled = min((n for n, digits in marked.items() if digits), default=math.inf)
+    free = [n for n in labels if n not in marked or n > settled]
+    sections = [n for n in free if labels[n].startswith("РОЗДІЛ")]
+    themes = [n for n in free if labels[n].startswith("Тема")]
+    latest = lambda places, n: places[at - 1] if (at := bisect_right(places, n)) else -1
+
+    kinds = {}
+    for n, text in labels.items():
+        section, theme = latest(sections, n), latest(themes, n)
+        kind = {section: "section", theme: "theme"}.get(n, "ignored")
+        if kind == "ignored" and theme > section and text.startswith(tuple(OWN_HOURS)):
+            kind = "activity"
+        kinds[n] = (kind if n in free else "semester", labels.get(section), labels[theme] if theme > section else None)
+
+    sums = {kinds[n][1:]: [0.0] * 5 for n in themes}
     for r in rows:
-        rn, label = r[1], py_strip(r[2])
-        if "СЕМЕСТР" in label and semester is None:
-            kinds[rn] = ("semester", section, theme)
-            m = re.search(r"[0-9]+", label)
-            if m:
-                semester = int(m.group(0))
-            continue
-        if label.startswith("РОЗДІЛ"):
-            section, theme = label, None
-            kinds[rn] = ("section", section, theme)
-            continue
-        if label.startswith("Тема"):
-            theme = label
-            kinds[rn] = ("theme", section, theme)
-            if (section, theme) not in themes:
-                themes[(section, theme)] = dict(total=Decimal(0), lectures=Decimal(0),
-                                                practical=Decimal(0), lab=Decimal(0), self=Decimal(0))
-                order.append((section, theme))
-            continue
-        if theme and label.startswith(("Лекція", "Лабораторна", "Практична", "Самостійна")):
-            kinds[rn] = ("activity", section, theme)
-            b, d, e, f = (py_number(r[i]) or 0.0 for i in (3, 5, 6, 7))
-            t = themes[(section, theme)]
-            rt = Decimal(str(b)) if b else Decimal(str(d)) + Decimal(str(e)) + Decimal(str(f))
-            t["total"] += rt
-            totals["total"] += rt
-            totals["lectures"] += Decimal(str(d))
-            totals["self"] += Decimal(str(f))
-            if label.startswith("Лекція"):
-                t["lectures"] += Decimal(str(d))
-            elif label.startswith("Практична"):
-                t["practical"] += Decimal(str(e))
-                totals["practical"] += Decimal(str(e))
-            elif label.startswith("Лабораторна"):
-                t["lab"] += Decimal(str(e))
-                totals["lab"] += Decimal(str(e))
-            elif label.startswith("Самостійна"):
-                t["self"] += Decimal(str(f))
-            continue
-        kinds[rn] = ("ignored", section, theme)
-    return kinds, themes, totals, (semester if semester is not None else 5)
+        if kinds[r[1]][0] == "activity":
+            stated, *parts = (py_number(r[i]) or 0.0 for i in (3, 5, 6, 7))
+            place, part = next(v for prefix, v in OWN_HOURS.items() if labels[r[1]].startswith(prefix))
+            sums[kinds[r[1]][1:]][0] += stated or sum(parts)
+            sums[kinds[r[1]][1:]][place] += parts[part]
+    return kinds, sums, int(marked[settled][0]) if settled in marked else 5

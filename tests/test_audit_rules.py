@@ -16,8 +16,8 @@ def _t(h, m, s=0):
 
 def test_job_ledger_folding(spark):
     ev = spark.createDataFrame([
-        (1, "a", "C:/tmp/plan.xlsx", None, 7, "pending", _t(10, 0), None, None, None, None, None, None),
-        (2, "a", "C:/tmp/plan.xlsx", None, 7, "pending", _t(10, 0), None, None, None, None, None, None),
+        (1, "a", r"D:\load\rivers.xlsx", None, 7, "pending", _t(10, 0), None, None, None, None, None, None),
+        (2, "a", r"D:\load\rivers.xlsx", None, 7, "pending", _t(10, 0), None, None, None, None, None, None),
         (3, "a", "x", None, 7, "running", _t(10, 0), None, None, None, None, None, None),
         (4, "a", "x", None, 7, "completed", _t(10, 2, 30), 10, 4, 6, 0, '{"k": 1}', None),
         (5, "b", "/d/b.xlsx", 3, None, "running", _t(9, 0), None, None, None, None, None, None),
@@ -26,7 +26,7 @@ def test_job_ledger_folding(spark):
     ], EVENTS)
     ledger = {r.task_id: r for r in audit.job_ledger(ev).collect()}
     a = ledger["a"]
-    assert (a.input_file, a.status, a.records_processed, a.records_created) == ("plan.xlsx", "completed", 10, 4)
+    assert (a.input_file, a.status, a.records_processed, a.records_created) == ("rivers.xlsx", "completed", 10, 4)
     assert a.created_at == _t(10, 0) and a.completed_at == _t(10, 2, 30)
     assert ledger["b"].status == "failed" and len(ledger["b"].error_message) == 2000
     assert ledger["c"].completed_at is None
@@ -54,8 +54,8 @@ def test_session_errors_and_recent(spark):
     recent = audit.recent_errors(errs, 50, "error").collect()
     assert [(r.position, r.id) for r in recent] == [(1, 3), (2, 2)]
     rep = {r.session_id: r.report for r in audit.error_reports(errs).collect()}
-    assert "Total: 2 (errors: 1, warnings: 1, info: 0)" in rep["s1"]
-    assert rep["s1"].index("ERRORS:") < rep["s1"].index("WARNINGS:")
+    assert rep["s1"].split("\n")[0] == "Run s1: 1 errors, 1 warnings, 0 notes"
+    assert rep["s1"].index("m2") < rep["s1"].index("m1")
 
 
 def _rule(spark, fn, values):
@@ -65,21 +65,21 @@ def _rule(spark, fn, values):
 
 def test_text_rules(spark):
     # Names and addresses made up for the test.
-    assert _rule(spark, R.name_rule, ["Бази даних", "Web-технології", "Python 3.0", "Тема №1",
-                                      "Об'єктно-орієнтоване програмування"]) == [None] * 5
-    assert _rule(spark, R.name_rule, ["", "A", "а" * 201, "  ", None, "Назва!"]) == [
+    assert _rule(spark, R.name_rule, ["Гідрологія річок", "GIS-аналіз", "Модуль 7.2", "Ґрунти №4",
+                                      "Кам'яна доба"]) == [None] * 5
+    assert _rule(spark, R.name_rule, ["", "Ї", "г" * 201, "  ", None, "Стік?"]) == [
         "required", "length", "length", "required", "required", "characters"]
-    assert _rule(spark, R.email_rule, ["test@example.com", "user.name@domain.org"]) == [None, None]
-    assert _rule(spark, R.email_rule, ["notanemail", "missing@domain", "@nodomain.com",
-                                       "spaces in@email.com", None]) == [
+    assert _rule(spark, R.email_rule, ["olena@rivers.example.org", "lab.four@maps.example.net"]) == [None, None]
+    assert _rule(spark, R.email_rule, ["rivers.example.org", "olena@rivers", "@maps.example.net",
+                                       "lab four@maps.example.net", None]) == [
         "format", "format", "format", "format", "required"]
-    assert _rule(spark, R.full_name_rule, ["Петренко-Коваль Марія", "О'Коннор Патрік"]) == [None, None]
-    assert _rule(spark, R.full_name_rule, ["Іванов123", "Ivanov Ivan", "Ёлкин Петр", "Я"]) == [
+    assert _rule(spark, R.full_name_rule, ["Гай-Лісова Олена", "Лук'янець Остап"]) == [None, None]
+    assert _rule(spark, R.full_name_rule, ["Гай7", "Olena Hai", "Рыбак Остап", "Ю"]) == [
         "characters", "characters", "characters", "length"]
 
 
 def test_discipline_checks(spark):
-    d = spark.createDataFrame([(1, "Бази даних", 3, 5.0, 1), (2, "Бази даних", 3, None, None),
+    d = spark.createDataFrame([(1, "Гідрологія", 3, 5.0, 1), (2, "Гідрологія", 3, None, None),
                                (3, "X", 0, 0.1, 0), (4, "Курс", 7, 31.0, 2), (5, "Курс", 6, 30.0, 1)],
                               "id BIGINT, name STRING, course INT, ects_credits DOUBLE, lecturer_id BIGINT")
     d = d.withColumn("ects_credits", F.col("ects_credits").cast("decimal(4,1)"))

@@ -96,3 +96,12 @@ def test_consumer_steps(spark, sf001):
     for r in log.collect():
         gone = r.processed is True and r.processed_at is not None and r.processed_at < cutoff
         assert (r.id not in kept) == gone
+
+
+def test_values_are_compared_by_their_type(spark):
+    pairs = [('{"a": "1"}', '{"a": "1.0"}', ["a"]), ('{"a": 1}', '{"a": 1.0}', []), ('{"a": 1}', '{"a": "1"}', ["a"]),
+             ('{"a": 9007199254740992}', '{"a": 9007199254740993}', ["a"]), ('{"a": null}', '{}', []),
+             ('{"bb": 1, "a": "x"}', None, ["a", "bb"])]
+    log = spark.createDataFrame([(i, "UPDATE", old, new, ["a"]) for i, (old, new, _) in enumerate(pairs)],
+                                "id BIGINT, operation STRING, old_data STRING, new_data STRING, changed_fields ARRAY<STRING>")
+    assert [r.computed for r in changes.changed_fields(log).orderBy("id").collect()] == [p[2] for p in pairs]

@@ -67,7 +67,6 @@ def test_validation_report_text(spark):
     pr = _rows(spark, {1: HEADER + [("Тема", 10, 2, 3, 1, None), ("Тема", -1, 0, 0, 0, None)]})
     rep = quality.validation_reports(pr).collect()[0]
     assert not rep.is_valid
-    text = rep.report
-    assert "✗ INVALID - 1 error(s) found" in text
-    assert text.index("ERRORS (must be fixed):") < text.index("WARNINGS (informational):")
-    assert "Row    6 | negative_hours" in text
+    assert rep.report.split("\n") == [
+        "Plan 1 must be corrected: 1 errors, 1 warnings", "- row 6, error: total is below zero: -1.0",
+        "- row 5, warning: 10.0 hours are stated, but the parts give 6.0: 2.0 in class, 3.0 in practice, 1.0 alone"]

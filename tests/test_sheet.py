@@ -23,8 +23,8 @@ def test_minimal_plan_totals(spark):
     th = hours.theme_hours(sh).collect()
     assert len(th) == 1
     t = th[0]
-    assert (t.total, t.lectures, t.practical, t.lab, t.self) == (8.0, 2.0, 2.0, 2.0, 2.0)
-    assert sheet.plan_semester(pr).collect()[0].semester == 5
+    assert (t.total, t.lectures, t.practical, t.lab, t.self) == (18.0, 4.0, 3.0, 5.0, 6.0)
+    assert sheet.plan_semester(pr).collect()[0].semester == 4
 
 
 @pytest.mark.parametrize("chunk_rows", [3, 1 << 16])
@@ -88,9 +88,20 @@ def test_sheet_matches_row_model_on_tables(spark, sf001):
     got = {(r.plan_id, r.row_number): (r.row_kind, r.section, r.theme)
            for r in sh.select("plan_id", "row_number", "row_kind", "section", "theme").collect()}
     semesters = {r.plan_id: r.semester for r in sheet.plan_semester(pr).collect()}
+    summed = {(r.plan_id, r.section, r.theme): [r.total, r.lectures, r.practical, r.lab, r.self]
+              for r in hours.theme_hours(sh).collect()}
     for pid, rows in local.items():
-        kinds, themes, totals, semester = model_plan([rows[k] for k in sorted(rows)])
+        kinds, sums, semester = model_plan(rows.values())
+        for labels, expected in sums.items():
+            assert summed.pop((pid, *labels)) == pytest.approx(expected)
         assert semesters[pid] == semester
         for rn, expected in kinds.items():
             assert got[(pid, rn)] == expected, (pid, rn)
-    assert len(got) == sum(len(v) for v in local.values())
+    assert len(got) == sum(len(v) for v in local.values()) and not summed
+
+
+def test_huge_hours_are_never_left_out(spark):
+    plan = MINIMAL_PLAN + [("Лекція 8", "1e20", "1e20", 0, 0, None)]
+    huge = MINIMAL_PLAN + [("Лекція 8", "1e40", "1e40", 0, 0, None)]
+    sums = {r.plan_id: r.total for r in hours.plan_totals(sheet.sheet(_rows(spark, {1: plan, 2: huge}))).collect()}
+    assert sums == {1: 1e20, 2: None}
