@@ -140,8 +140,14 @@ def _dup_key_rows(df: DataFrame, table: str, key: str, constraint: str) -> DataF
     return rows.select(F.lit(table).alias("table_name"), "id", F.lit(constraint).alias("constraint"))
 
 
+#: Columns that may be null; every other column of a stored table may not.
+NULLABLE = {"sections": ["semester_id"], "activities": ["name", "type_id", "control_form_id"]}
+
+
 def _row_constraints(df: DataFrame, table: str, checks: list[tuple[str, Column]]) -> DataFrame:
-    structs = [F.when(cond, F.lit(name)) for name, cond in checks]
+    """Constraints that a row breaks by itself: null columns and ``checks``, in which null breaks nothing."""
+    required = [F.col(c).isNull() for c in df.columns if c not in NULLABLE.get(table, [])]
+    structs = [F.when(cond, F.lit(name)) for name, cond in [("not_null", reduce(Column.__or__, required)), *checks]]
     return (df.select(F.lit(table).alias("table_name"), "id",
                       F.explode(F.array_compact(F.array(*structs))).alias("constraint")))
 
@@ -154,39 +160,30 @@ MAX_LENGTHS = {"full_name": 100, "email": 120, "discipline_name": 200, "section_
 def constraint_violations(lecturers: DataFrame, students: DataFrame, disciplines: DataFrame,
                           semesters: DataFrame, sections: DataFrame, themes: DataFrame,
                           activities: DataFrame) -> DataFrame:
-    """Rows breaking keys, non-null, check, enum and length constraints of the store."""
-    def too_long(c: str, n: int) -> Column:
-        return F.coalesce(F.length(F.col(c)) > n, F.lit(False))
+    """Rows breaking keys, non-null, check, enum and length constraints of the store.
 
-    def is_true(c: Column) -> Column:
-        return F.coalesce(c, F.lit(False))
+    A null breaks only ``not_null``. A row has one result row for each constraint that it breaks.
+    """
+    def too_long(c: str, n: int) -> Column:
+        return F.length(c) > n
 
     people_checks = [
-        ("not_null", F.col("full_name").isNull() | F.col("email").isNull()),
-        ("enum", ~is_true(F.col("role").isin(*R.ROLES))),
+        ("enum", ~F.col("role").isin(*R.ROLES)),
         ("length", too_long("full_name", MAX_LENGTHS["full_name"]) | too_long("email", MAX_LENGTHS["email"])),
     ]
     per_row = [
         _row_constraints(lecturers, "lecturers", people_checks),
         _row_constraints(students, "students", people_checks),
         _row_constraints(disciplines, "disciplines", [
-            ("not_null", F.col("name").isNull()),
-            ("check", is_true((F.col("course") <= 0) | (F.col("ects_credits") < 0))),
+            ("check", (F.col("course") <= 0) | (F.col("ects_credits") < 0)),
             ("length", too_long("name", MAX_LENGTHS["discipline_name"]))]),
         _row_constraints(semesters, "semesters", [
-            ("check", is_true((F.col("number") <= 0) | (F.col("weeks") <= 0)
-                              | (F.col("hours_per_week") < 0)))]),
-        _row_constraints(sections, "sections", [
-            ("not_null", F.col("name").isNull() | F.col("discipline_id").isNull()),
-            ("length", too_long("name", MAX_LENGTHS["section_name"]))]),
+            ("check", (F.col("number") <= 0) | (F.col("weeks") <= 0) | (F.col("hours_per_week") < 0))]),
+        _row_constraints(sections, "sections", [("length", too_long("name", MAX_LENGTHS["section_name"]))]),
         _row_constraints(themes, "themes", [
-            ("not_null", F.col("name").isNull() | F.col("section_id").isNull()),
-            ("check", is_true(F.col("total_hours") < 0)),
-            ("length", too_long("name", MAX_LENGTHS["theme_name"]))]),
+            ("check", F.col("total_hours") < 0), ("length", too_long("name", MAX_LENGTHS["theme_name"]))]),
         _row_constraints(activities, "activities", [
-            ("not_null", F.col("theme_id").isNull()),
-            ("check", is_true(F.col("hours") < 0)),
-            ("length", too_long("name", MAX_LENGTHS["activity_name"]))]),
+            ("check", F.col("hours") < 0), ("length", too_long("name", MAX_LENGTHS["activity_name"]))]),
     ]
     keyed = [_dup_key_rows(df, name, "id", "pk_unique")
              for name, df in (("lecturers", lecturers), ("students", students),
