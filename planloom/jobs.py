@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import audit, catalog, changes, edits, load, merge, policies, records, summaries
+from .functions.ids import max_id
+from .operators import audit, catalog, changes, duplicates, edits, load, merge, policies, records, summaries
 from .plans import hours, quality, sheet
 from .sources import manifest, reports
 from .session import materialize, new_run_dir, run_concurrently
@@ -452,6 +453,21 @@ def cascade_delete(spark, folder):
     return spark.read.parquet(f"{out}/deleted")
 
 
+def merge_duplicates(spark, folder, run_time=None):
+    """Merge records stored twice; the merged tables and the changes to log land in a new run folder."""
+    t, out = Tables(spark, folder), new_run_dir(spark, "duplicates")
+
+    def store(table, name):
+        table.write.parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
+    before = {name: getattr(t, name) for name in load.STORED}
+    dropped, merged = duplicates.merge_duplicates(before, store)
+    after = {name: store(table, name) for name, table in merged.items()}
+    store(load.change_rows(before, after, max_id(t.change_log), run_time or CONSUMER_NOW), "change_log")
+    return store(dropped, "dropped")
+
+
 # New ids of the lookups when they are renumbered: types 1..4 -> 11..14, forms 1..3 -> 21..23.
 REKEY_TYPES = {1: 11, 2: 12, 3: 13, 4: 14}
 REKEY_FORMS = {1: 21, 2: 22, 3: 23}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from planloom.plans import hours, quality, sheet
 from planloom.tables import read_table
 
-from .sheets import EDGE_PLAN, MINIMAL_PLAN, PLAN_ROWS_SCHEMA, model_plan, sheet_rows
+from .sheets import EDGE_PLAN, HEADER, MINIMAL_PLAN, PLAN_ROWS_SCHEMA, model_plan, sheet_rows
 
 
 def _rows(spark, plans):
@@ -105,3 +105,21 @@ def test_huge_hours_are_never_left_out(spark):
     huge = MINIMAL_PLAN + [("Лекція 8", "1e40", "1e40", 0, 0, None)]
     sums = {r.plan_id: r.total for r in hours.plan_totals(sheet.sheet(_rows(spark, {1: plan, 2: huge}))).collect()}
     assert sums == {1: 1e20, 2: None}
+
+
+def test_outline_repeats_themes_under_a_repeated_section(spark):
+    plan = HEADER + [(label, *[None] * 5) for label in (
+        "Тема 0", "12 СЕМЕСТР 3", "РОЗДІЛ 1. А", "Тема 2", "Тема 1", "РОЗДІЛ 2.. Б", "VI СЕМЕСТР", "РОЗДІЛ 1. А", "Тема 2")]
+    plan.append(("Лекція", 3, 3, 0, 0, None))
+    rows = _rows(spark, {1: plan})
+    whole = sheet.sheet(rows)
+    outline = hours.plan_outline(whole).orderBy("section_pos", "theme_pos").collect()
+    assert [tuple(r)[1:] for r in outline] == [
+        (1, "РОЗДІЛ 1. А", 1, "Тема 2"), (1, "РОЗДІЛ 1. А", 2, "Тема 1"), (2, "РОЗДІЛ 2.. Б", None, None),
+        (3, "РОЗДІЛ 1. А", 1, "Тема 2"), (3, "РОЗДІЛ 1. А", 2, "Тема 1")]
+    sums = hours.section_subtotals(whole).orderBy("section_pos").collect()
+    assert [(r.section_pos, r.label, r.total, r.lectures, r.self) for r in sums] == [
+        (1, "Разом за розділом 1", 3.0, 3.0, 0.0), (2, "Разом за розділом 2", 0.0, 0.0, 0.0),
+        (3, "Разом за розділом 1", 3.0, 3.0, 0.0)]
+    numbers = sheet.semester_numbers(rows).orderBy("row_number").collect()
+    assert [(r.label, r.semester_number) for r in numbers] == [("12 СЕМЕСТР 3", 12), ("VI СЕМЕСТР", None)]
