@@ -60,9 +60,12 @@ def _texts_with_patterns(data: np.ndarray, offsets: np.ndarray) -> set[int]:
             while place >= 0:
                 at.append(place)
                 place = blob.find(name, place + 1)
-    edges = np.flatnonzero(np.diff(_IS_HEX[data], prepend=False, append=False))
-    at.extend(edges[::2][np.diff(edges)[::2] >= LEAST_HEX])
-    return set((np.searchsorted(offsets, at, "right") - 1).tolist())
+    # A gap before each text keeps a run of hex digits from reaching into the next text.
+    spaced = np.insert(_IS_HEX[data], offsets[:-1], False)
+    edges = np.flatnonzero(np.diff(spaced, prepend=False, append=False))
+    runs = edges[::2][np.diff(edges)[::2] >= LEAST_HEX]
+    texts = set((np.searchsorted(offsets, at, "right") - 1).tolist())
+    return texts | set((np.searchsorted(offsets + np.arange(len(offsets)), runs, "right") - 1).tolist())
 
 
 def _candidates(data: np.ndarray, words: W.Words) -> np.ndarray:
