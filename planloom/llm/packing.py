@@ -39,12 +39,16 @@ class _Encoder:
     """Token ids of texts, encoding each distinct piece of text once.
 
     Texts are lower-cased by the tokenizer and no token spans white space or
-    the cuts above, so the ids of a text are those of its pieces in turn.
+    the cuts above, so the ids of a text are those of its pieces in turn. Only
+    added tokens, which the tokenizer finds in texts as they stand, can span
+    cuts; texts that hold one are encoded whole.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        self.added = [W.LOWER[np.frombuffer(token.content.encode(), np.uint8)].tobytes()
+                      for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.clear()
 
     def clear(self):
@@ -60,8 +64,33 @@ class _Encoder:
         self.flat.extend(ids)
         return place
 
+    def _with_added_tokens(self, data: np.ndarray, offsets: np.ndarray) -> list[int]:
+        """Numbers of the texts that may hold an added token, in any case."""
+        lower, at = W.LOWER[data].tobytes(), []
+        for token in self.added:
+            place = lower.find(token)
+            while place >= 0:
+                at.append(place)
+                place = lower.find(token, place + 1)
+        return np.unique(np.searchsorted(offsets, at, "right") - 1).tolist()
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a chunk of texts, each followed by END_ID, and where each text's begin."""
+        whole = self._with_added_tokens(data, offsets)
+        if not whole:
+            return self._encode_pieces(data, offsets)
+        rest, encoded = data.copy(), []
+        for text in whole:
+            a, b = offsets[text], offsets[text + 1]
+            encoded.append(self.tokenizer.encode(data[a:b].tobytes().decode(), add_special_tokens=False).ids)
+            rest[a:b] = ord(" ")
+        ids, first = self._encode_pieces(rest, offsets)
+        more = np.zeros(len(offsets), np.int64)
+        more[np.array(whole) + 1] = [len(own) for own in encoded]
+        ids = np.insert(ids, np.repeat(first[whole], more[np.array(whole) + 1]), np.concatenate(encoded))
+        return ids.astype(np.uint32), first + np.cumsum(more)
+
+    def _encode_pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if len(self.known) > CACHED_PIECES:
             self.clear()
         n_texts = len(offsets) - 1
