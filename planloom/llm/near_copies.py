@@ -5,14 +5,16 @@ band keys are computed per document, each key from two minhashes; a table key
 joins one key of either collection. 9 + 9 keys thus serve 81 tables of four
 minhashes with 36 minhash functions instead of 324. Two documents with a
 similarity of 0.75 share no table in about 1 of 900 cases, with 0.85 in 1 of
-50,000. Every link is confirmed on the full shingle sets.
+50,000. Documents are brought together by their left keys; whether they also share
+a right key, and so a table, is seen from the minhashes. Every link is confirmed on the full
+shingle sets.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planloom.llm import words as W
@@ -25,9 +27,13 @@ BAND_KEYS = 9
 MINHASHES = 4 * BAND_KEYS
 #: Pairs that agree in fewer minhashes are not checked: at 0.75, 27 of 36 are expected and under 14 seen once in 10^6.
 LEAST_AGREEING = 14
+#: Parts that the members of one bucket are spread over; a part is a bit of a long.
+PARTS = 64
+#: Rows on either side of one comparison; a larger bucket is compared in several.
+BLOCK_ROWS = 512
 
 _SIGNATURE = ("doc_id BIGINT, n_shingles BIGINT, set_a BIGINT, set_b BIGINT, minhashes ARRAY<INT>, "
-              "left_keys ARRAY<BIGINT>, right_keys ARRAY<BIGINT>")
+              "left_keys ARRAY<BIGINT>")
 
 
 def _long_lists(values: np.ndarray) -> pa.Array:
@@ -40,7 +46,7 @@ def _sign(batches):
     rng = np.random.default_rng(5)
     factors = rng.integers(0, 1 << 63, MINHASHES, np.uint64) * np.uint64(2) + np.uint64(1)
     flips = rng.integers(0, 1 << 63, MINHASHES, np.uint64)
-    places = np.arange(1, 2 * BAND_KEYS + 1, dtype=np.uint64)
+    places = np.arange(1, BAND_KEYS + 1, dtype=np.uint64)
     for batch in batches:
         for lo, hi, data, offsets in W.text_chunks(batch.column(1)):
             hashes, _, first = W.shingles(W.split_words(data, offsets, fold=True), SHINGLE_WORDS)
@@ -54,14 +60,12 @@ def _sign(batches):
                     sums[row, some] = np.add.reduceat(W.mix(distinct + np.uint64(seed)), begin)
                 for i, (factor, flip) in enumerate(zip(factors, flips)):
                     lowest[some, i] = np.minimum.reduceat((distinct ^ flip) * factor, begin) >> np.uint64(32)
-            wide = lowest.astype(np.uint64)
+            wide = lowest[:, :2 * BAND_KEYS].astype(np.uint64)
             keys = W.mix(W.mix((wide[:, 0::2] << np.uint64(32)) | wide[:, 1::2]) + places).view(np.int64)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(lo, hi - lo), pa.array(counts), pa.array(sums[0].view(np.int64)),
                 pa.array(sums[1].view(np.int64)), _long_lists(lowest.view(np.int32)),
-                _long_lists(np.ascontiguousarray(keys[:, :BAND_KEYS])),
-                _long_lists(np.ascontiguousarray(keys[:, BAND_KEYS:]))],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "minhashes", "left_keys", "right_keys"])
+                _long_lists(keys)], names=["doc_id", "n_shingles", "set_a", "set_b", "minhashes", "left_keys"])
 
 
 def _gather_sets(batches):
@@ -96,29 +100,109 @@ def _confirm(pairs: DataFrame, signed: DataFrame, sets: DataFrame, scratch: Scra
         .select("a", "b"), "links")
 
 
-def _pairs_to_try(members: DataFrame, grouped: DataFrame) -> DataFrame:
-    """Pairs (a, b) in different groups so far: a few for each member of a table bucket.
+def _with_bucket_facts(members: DataFrame, *facts: Column) -> DataFrame:
+    """``members`` with aggregates over their bucket.
 
-    A member is paired with the bucket's center, the member that met most
-    others over all tables: copies of one text differ less from the text than
-    from each other. It is also paired with its neighbour by id, and with
-    its neighbour among those outside the center's group, which finds copies
-    that share their changes. The order is the same in every bucket, so the
-    pairs repeat and their number grows with the documents, not with the
-    square of a group.
+    The aggregates are combined before they are shuffled, and joined back by bucket and part of
+    its members, so a bucket of very many members is spread over tasks.
+    """
+    members = members.withColumn("part", F.pmod(F.xxhash64("rep"), F.lit(PARTS)).cast("int"))
+    found = (members.groupBy("bucket").agg(*facts, F.expr("bit_or(shiftleft(1L, part))").alias("parts"))
+             .withColumn("part", F.explode(F.expr(f"filter(sequence(0, {PARTS - 1}), i -> getbit(parts, i) = 1)")))
+             .drop("parts"))
+    return members.join(found, ["bucket", "part"]).drop("part")
+
+
+def _rows_of(block: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """Values of a list column, and where each row's begin."""
+    lists = block.column(name).combine_chunks()
+    return lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+
+
+def _likely_pairs(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of the block's own side, rows of the other side, and which pairs of them have to be compared in full.
+
+    These share a table, are in different groups, and are not ruled out by sizes and minhashes.
+    A pair that shares several buckets is compared in the first.
+    """
+    side = block.column("own").to_numpy()
+    own, others = np.flatnonzero(side), np.flatnonzero(~side)
+    hashes = _rows_of(block, "minhashes")[0].reshape(-1, MINHASHES)
+    x, y = hashes[own], hashes[others]
+    place = block.column("place")[0].as_py()
+    agreeing = np.zeros((len(own), len(others)), np.int8)
+    earlier, right = np.zeros((2, *agreeing.shape), bool)
+    for key in range(2 * BAND_KEYS):
+        first, second = (x[:, None, i] == y[None, :, i] for i in (2 * key, 2 * key + 1))
+        agreeing += first
+        agreeing += second
+        if key < place:
+            earlier |= first & second
+        elif key >= BAND_KEYS:
+            right |= first & second
+    size, rep, component, outside = (block.column(c).to_numpy() for c in ("n_shingles", "rep", "component", "outside"))
+    least, most = (f(size[own][:, None], size[others]) for f in (np.minimum, np.maximum))
+    return own, others, (right & ~earlier & (agreeing >= LEAST_AGREEING) & (100 * least >= SIMILARITY_PERCENT * most)
+                         & (component[own][:, None] != component[others])
+                         & (~outside[others] | (rep[own][:, None] > rep[others])))
+
+
+def _keep_likely(block: pa.Table) -> pa.Table:
+    """The rows of a block that are in a likely pair."""
+    own, others, likely = _likely_pairs(block)
+    return block.take(pa.array(np.concatenate([own[likely.any(axis=1)], others[likely.any(axis=0)]])))
+
+
+def _link_groups(block: pa.Table) -> pa.Table:
+    """Links between groups of a block: all likely pairs are compared, but those that links found before have joined."""
+    own, others, likely = _likely_pairs(block)
+    shingles, first = _rows_of(block, "shingles")
+    codes = np.unique(shingles, return_inverse=True)[1]
+    marked = np.zeros(len(codes), bool)
+    rep, group = block.column("rep").to_numpy(), block.column("component").to_numpy().copy()
+    size, links = np.diff(first), []
+    for row, partners in zip(own, likely):
+        rest = others[partners & (group[others] != group[row])]
+        if not len(rest):
+            continue
+        mine = codes[first[row]:first[row + 1]]
+        marked[mine] = True
+        shared = np.array([np.count_nonzero(marked[codes[first[i]:first[i + 1]]]) for i in rest])
+        marked[mine] = False
+        for other in rest[100 * shared >= SIMILARITY_PERCENT * (size[row] + size[rest] - shared)]:
+            if group[other] != group[row]:
+                links.append((rep[row], rep[other]))
+                group[group == group[other]] = group[row]
+    pairs = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
+def _links_between_groups(members: DataFrame, grouped: DataFrame, signed: DataFrame, sets: DataFrame,
+                          scratch: Scratch) -> DataFrame:
+    """Links (a, b) between members of one bucket that are in different groups so far; no pair stays untried.
+
+    Members outside the group of the bucket's center are compared with all members, in
+    blocks of bounded size. Shingle sets go only to the blocks that need them.
     """
-    bucket = Window.partitionBy("table_key")
     rows = (members.join(grouped.withColumnRenamed("node", "rep"), "rep", "left")
-            .withColumn("component", F.coalesce("component", "rep"))
-            .withColumn("center", F.max(F.struct("met", "rep", "component")).over(bucket))
-            .withColumn("outside", F.col("component") != F.col("center.component"))
-            .withColumn("divided", F.max("outside").over(bucket)).where("divided"))
-    this = F.struct("rep", "component")
-    rows = rows.select(this.alias("x"), F.array(
-        F.struct("center.rep", "center.component"), F.lag(this).over(bucket.orderBy("rep")),
-        F.lag(this).over(bucket.orderBy("outside", "rep"))).alias("others")).select("x", F.explode("others").alias("y"))
-    return (rows.where("x.component <> y.component")
-            .select(F.greatest("x.rep", "y.rep").alias("a"), F.least("x.rep", "y.rep").alias("b")).distinct())
+            .withColumn("component", F.coalesce("component", "rep")))
+    rows = _with_bucket_facts(rows, F.max(F.struct("met", "rep", "component")).alias("center"))
+    rows = rows.select("bucket", "place", "rep", "component", (F.col("component") != F.col("center.component")).alias("outside"))
+    blocks = lambda count: F.ceil(count / BLOCK_ROWS).cast("int")
+    rows = _with_bucket_facts(rows, blocks(F.count_if("outside")).alias("own_blocks"), blocks(F.count("*")).alias("blocks"))
+    rows = scratch.store(rows.where("own_blocks > 0").join(signed.select("rep", "n_shingles", "minhashes"), "rep"), "divided")
+    columns = ["bucket", "place", "rep", "component", "outside", "n_shingles", "minhashes"]
+    at = lambda count: F.pmod(F.xxhash64("rep"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    own = rows.where("outside").select(*columns, F.lit(True).alias("own"), at("own_blocks").alias("own_block"),
+                                       every("blocks").alias("block"))
+    others = rows.select(*columns, F.lit(False).alias("own"), every("own_blocks").alias("own_block"),
+                         at("blocks").alias("block"))
+    block = ["bucket", "own_block", "block"]
+    both = own.unionByName(others)
+    likely = scratch.store(both.groupBy(*block).applyInArrow(_keep_likely, both.schema), "likely")
+    return scratch.store(likely.join(sets.withColumnRenamed("doc_id", "rep"), "rep").groupBy(*block)
+                         .applyInArrow(_link_groups, "a BIGINT, b BIGINT"), "links")
 
 
 def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -136,9 +220,10 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     columns are ignored. An empty table gives an empty result.
 
     Documents with equal sets are merged before the search, so a group of
-    exact copies costs one row per table however large it is. Members of a
-    bucket are compared in rounds, each with a few others outside its group so
-    far, until a round finds no link.
+    exact copies costs one row per bucket however large it is. Members of a
+    bucket are first compared with its center, the member that met most others:
+    copies of one text differ less from the text than from each other. Then all
+    members that are still in different groups are compared.
     """
     scratch = Scratch(docs.sparkSession, "near-copies")
     texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
@@ -146,34 +231,25 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     same_set = ["set_a", "set_b", "n_shingles"]
     signed = scratch.store(
         signatures.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same_set)
-        .agg(F.min("doc_id").alias("rep"), *[F.first(c).alias(c) for c in ("minhashes", "left_keys", "right_keys")]),
+        .agg(F.min("doc_id").alias("rep"), *[F.first(c).alias(c) for c in ("minhashes", "left_keys")]),
         "sets-once")
 
-    in_table = Window.partitionBy("table_key")
-    buckets = scratch.store(
-        signed.select("rep", F.explode("left_keys").alias("left_key"), "right_keys")
-        .select("rep", "left_key", F.explode("right_keys").alias("right_key"))
-        .select("rep", F.xxhash64("left_key", "right_key").alias("table_key"))
-        .withColumn("size", F.count("*").over(in_table)).where("size > 1"), "buckets")
+    buckets = _with_bucket_facts(signed.select("rep", F.posexplode("left_keys").alias("place", "bucket")),
+                                 F.count("*").alias("size")).where("size > 1")
+    buckets = scratch.store(buckets, "buckets")
     met = buckets.groupBy("rep").agg(F.sum("size").alias("met"))
-    members = scratch.store(buckets.join(met, "rep").select("rep", "table_key", "met"), "members")
+    members = scratch.store(buckets.join(met, "rep").select("rep", "place", "bucket", "met"), "members")
 
     # Always a merge join: the ids grow with the table, so they are no side to broadcast.
     in_bucket = members.select(F.col("rep").alias("doc_id")).distinct().hint("merge")
     sets = scratch.store(texts.join(in_bucket, "doc_id", "left_semi").select("doc_id", "text")
                          .mapInArrow(_gather_sets, "doc_id BIGINT, shingles ARRAY<BIGINT>"), "sets")
 
-    links = tried = None
-    grouped = members.select(F.col("rep").alias("node"), F.col("rep").alias("component")).distinct()
-    while True:
-        pairs = _pairs_to_try(members, grouped)
-        pairs = scratch.store(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        confirmed = _confirm(pairs, signed, sets, scratch)
-        if links is not None and confirmed.isEmpty():
-            break
-        links = confirmed if links is None else links.union(confirmed)
-        tried = pairs if tried is None else tried.union(pairs)
-        grouped = components(links, scratch)
+    centered = _with_bucket_facts(members, F.max(F.struct("met", "rep")).alias("center")).where("rep <> center.rep")
+    pairs = centered.select(F.greatest("rep", "center.rep").alias("a"), F.least("rep", "center.rep").alias("b")).distinct()
+    links = _confirm(pairs, signed, sets, scratch)
+    more = _links_between_groups(members, components(links, scratch), signed, sets, scratch)
+    grouped = components(links.union(more), scratch)
 
     found = (signed.select(*same_set, "rep").join(grouped.withColumnRenamed("node", "rep"), "rep", "left")
              .select(*same_set, F.coalesce("component", "rep").alias("component")))
