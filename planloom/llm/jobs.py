@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planloom.llm import (
-    language, mixing, near_copies, near_vectors, packing, passages, quality, secrets, toxicity, warc)
+    exact_copies, language, mixing, near_copies, near_vectors, packing, passages, quality, secrets, toxicity, warc)
 from planloom.session import Scratch
 from planloom.tables import table_path
 
@@ -82,3 +82,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix with the target weights takes."""
     return mixing.mix_sources(_table(spark, folder, "documents"))
+
+
+def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts of every document, and the one that stays."""
+    return exact_copies.exact_copies(_table(spark, folder, "documents"))
