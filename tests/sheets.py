@@ -28,16 +28,14 @@ def _s(v):
     return None if v is None else str(v)
 
 
-# One section with one theme and an activity of each kind, made up for the tests.
-MINIMAL_PLAN = HEADER + [
-    ("4 СЕМЕСТР", None, None, None, None, None),
-    ("РОЗДІЛ 2. Річки", None, None, None, None, None),
-    ("Тема 2.3 Стік води", None, None, None, None, None),
-    ("Лекція 7", 4, 4, 0, 0, None),
-    ("Практична 7", 3, 0, 3, 0, "захист"),
-    ("Лабораторна 7", 5, 0, 5, 0, None),
-    ("Самостійна 7", 6, 0, 0, 6, "конспект"),
-]
+def random_plan(rng, length):
+    """A sheet of headings and activities in any order, with hours and control cells drawn at random."""
+    labels = ("СЕМЕСТР", "{} СЕМЕСТР", "РОЗДІЛ {}. А", "Тема {}", "Тема {}", "Лекція {}", "Практична {}", "Лабораторна {}",
+              "Самостійна {}", "лекція {}", " ")
+    hour = lambda: rng.choice((None, 0, rng.randrange(20), rng.randrange(40) / 4, "", " 3 "))
+    return HEADER + [(rng.choice(labels).format(rng.randrange(1, 4)), *(hour() for _ in range(4)), rng.choice((None, "захист")))
+                     for _ in range(length)]
+
 
 # A plan made up for the tests, touching every ordering rule of the reader.
 EDGE_PLAN = HEADER + [

@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from planloom.functions import rules as R
@@ -58,24 +59,45 @@ def test_session_errors_and_recent(spark):
     assert rep["s1"].index("m2") < rep["s1"].index("m1")
 
 
-def _rule(spark, fn, values):
-    df = spark.createDataFrame([(v,) for v in values], "v STRING")
-    return [r.r for r in df.select(fn(F.col("v")).alias("r")).collect()]
-
-
-def test_text_rules(spark):
-    # Names and addresses made up for the test.
-    assert _rule(spark, R.name_rule, ["Гідрологія річок", "GIS-аналіз", "Модуль 7.2", "Ґрунти №4",
-                                      "Кам'яна доба"]) == [None] * 5
-    assert _rule(spark, R.name_rule, ["", "Ї", "г" * 201, "  ", None, "Стік?"]) == [
-        "required", "length", "length", "required", "required", "characters"]
-    assert _rule(spark, R.email_rule, ["olena@rivers.example.org", "lab.four@maps.example.net"]) == [None, None]
-    assert _rule(spark, R.email_rule, ["rivers.example.org", "olena@rivers", "@maps.example.net",
-                                       "lab four@maps.example.net", None]) == [
-        "format", "format", "format", "format", "required"]
-    assert _rule(spark, R.full_name_rule, ["Гай-Лісова Олена", "Лук'янець Остап"]) == [None, None]
-    assert _rule(spark, R.full_name_rule, ["Гай7", "Olena Hai", "Рыбак Остап", "Ю"]) == [
-        "characters", "characters", "characters", "length"]
+def _outcomes(spark, rule, values):
+    numbered = spark.createDataFrame(list(enumerate(values)), "n INT, value STRING")
+    return [r.outcome for r in numbered.select("n", rule(F.col("value")).alias("outcome")).orderBy("n").collect()]
+
+
+def _printable_ascii():
+    return [chr(code) for code in range(0x21, 0x7F)]
+
+
+@pytest.mark.parametrize("rule, longest", [(R.name_rule, 200), (R.full_name_rule, 100)])
+def test_lengths_of_names(spark, rule, longest):
+    lengths = [0, 1, 2, longest, longest + 1]
+    expected = ["required", "length", None, None, "length"]
+    assert _outcomes(spark, rule, ["ґ" * n for n in lengths]) == expected
+    assert _outcomes(spark, rule, [f"\u00a0{'ґ' * n}\t" for n in lengths]) == expected
+    assert _outcomes(spark, rule, [None]) == ["required"]
+
+
+def test_characters_of_names(spark):
+    """One character at a time between two letters that pass."""
+    letters = [c for c in _printable_ascii() if c.isalnum()]
+    allowed = [*letters, *"_-.,:;'\"()№ ґЯъé７"]
+    signs = [c for c in _printable_ascii() if c not in allowed]
+    for rule, passing, failing in ((R.name_rule, allowed, signs),
+                                   (R.full_name_rule, [*"-' ґҐєЄіІїЇщьюя"], [*letters, *signs, *"ъыэёЪЫЭЁ_.№"])):
+        assert set(_outcomes(spark, rule, [f"д{c}д" for c in passing])) == {None}
+        assert set(_outcomes(spark, rule, [f"д{c}д" for c in failing])) == {"characters"}
+
+
+def test_characters_of_addresses(spark):
+    """Each part of an address takes its own characters; no part may be left out."""
+    for place, allowed in (("q{}q@q.qq", "._%+-"), ("q@q{}q.qq", ".-"), ("q@q.q{}q", "")):
+        outcomes = dict(zip(_printable_ascii(), _outcomes(spark, R.email_rule, [place.format(c) for c in _printable_ascii()])))
+        passing = {c for c, outcome in outcomes.items() if outcome is None}
+        letters = {c for c in outcomes if c.isalpha() or c.isdigit() and place != "q@q.q{}q"}
+        # A dot or a second @ in the last part begins a new part, which is then too short or one too many.
+        assert passing == letters | set(allowed)
+    assert _outcomes(spark, R.email_rule, ["@q.qq", "q@.qq", "q@qqq", "q@q.q", "q@q.", " q@q.qq", " ", None]) == [
+        "format", "format", "format", "format", "format", "format", "required", "required"]
 
 
 def test_discipline_checks(spark):

@@ -1,4 +1,5 @@
 import os
+import random
 from collections import defaultdict
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from planloom.plans import hours, quality, sheet
 from planloom.tables import read_table
 
-from .sheets import EDGE_PLAN, HEADER, MINIMAL_PLAN, PLAN_ROWS_SCHEMA, model_plan, sheet_rows
+from .sheets import EDGE_PLAN, HEADER, PLAN_ROWS_SCHEMA, model_plan, random_plan, sheet_rows
 
 
 def _rows(spark, plans):
@@ -17,14 +18,20 @@ def _rows(spark, plans):
     return spark.createDataFrame(data, PLAN_ROWS_SCHEMA)
 
 
-def test_minimal_plan_totals(spark):
-    pr = _rows(spark, {1: MINIMAL_PLAN})
-    sh = sheet.sheet(pr)
-    th = hours.theme_hours(sh).collect()
-    assert len(th) == 1
-    t = th[0]
-    assert (t.total, t.lectures, t.practical, t.lab, t.self) == (18.0, 4.0, 3.0, 5.0, 6.0)
-    assert sheet.plan_semester(pr).collect()[0].semester == 4
+def test_random_plans_match_the_model(spark):
+    rng = random.Random(11)
+    plans = {plan_id: random_plan(rng, rng.randrange(60)) for plan_id in range(40)}
+    rows = _rows(spark, plans)
+    whole = sheet.sheet(rows, chunk_rows=16)
+    found = {(r.plan_id, r.section, r.theme): (r.total, r.lectures, r.practical, r.lab, r.self)
+             for r in hours.theme_hours(whole).collect()}
+    semesters = {r.plan_id: r.semester for r in sheet.plan_semester(rows).collect()}
+    expected = {}
+    for plan_id, plan in plans.items():
+        _, sums, semester = model_plan(sheet_rows(plan_id, plan))
+        expected |= {(plan_id, *labels): tuple(hours) for labels, hours in sums.items()}
+        assert semesters[plan_id] == semester
+    assert found == expected
 
 
 @pytest.mark.parametrize("chunk_rows", [3, 1 << 16])
@@ -101,8 +108,9 @@ def test_sheet_matches_row_model_on_tables(spark, sf001):
 
 
 def test_huge_hours_are_never_left_out(spark):
-    plan = MINIMAL_PLAN + [("Лекція 8", "1e20", "1e20", 0, 0, None)]
-    huge = MINIMAL_PLAN + [("Лекція 8", "1e40", "1e40", 0, 0, None)]
+    open_theme = EDGE_PLAN + [("Тема 3", *[None] * 5)]
+    plan = open_theme + [("Лекція 8", "1e20", "1e20", 0, 0, None)]
+    huge = open_theme + [("Лекція 8", "1e40", "1e40", 0, 0, None)]
     sums = {r.plan_id: r.total for r in hours.plan_totals(sheet.sheet(_rows(spark, {1: plan, 2: huge}))).collect()}
     assert sums == {1: 1e20, 2: None}
 
