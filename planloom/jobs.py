@@ -483,17 +483,6 @@ def import_roster(spark, folder):
     return edits.import_roster(t.students, t.lecturers)
 
 
-def stream_plans(spark, folder, run_time=None):
-    """Stream the manifest (one file per micro-batch) through the plan loader to completion."""
-    from .streaming import plans as plan_stream
-    run = new_run_dir(spark, "plan-stream")
-    arrivals = plan_stream.manifest_stream(spark, folder, glob="plan_files.parquet", files_per_batch=1)
-    query = plan_stream.start(arrivals, load.read_inputs(spark, folder), f"{run}/state",
-                              f"{run}/checkpoint", run_time or CONSUMER_NOW)
-    query.awaitTermination()
-    return plan_stream.final_results(spark, f"{run}/state")
-
-
 def stream_summaries(spark, folder):
     """Stream the change log over the stored tables; return the final theme summary."""
     from .streaming import summaries as summary_stream

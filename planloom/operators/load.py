@@ -139,17 +139,19 @@ class Prepared:
 
 
 def prepare(files: DataFrame, plan_rows: DataFrame, disciplines: DataFrame) -> Prepared:
-    """Validate, admit and gate the plans of ``files`` (one manifest row per plan)."""
+    """Validate, admit and gate the plans of ``files`` (one manifest row per plan).
+
+    ``plan_rows`` may hold further plans. The sheet and its issues are computed
+    for all rows, and only what remains after aggregation is restricted to ``files``
+    and to valid plans: a join on plan_id before would bring all rows of a plan into one task.
+    """
     plan_ids = files.select("plan_id")
-    rows = plan_rows.join(plan_ids, "plan_id", "left_semi")
-    # The sheet is computed per plan, so it can be built alongside the issue
-    # scan; results are restricted to the valid plans after they are aggregated.
-    found, whole_sheet = run_concurrently([lambda: materialize(quality.issues(rows), "issues"),
-                                           lambda: materialize(sheet.sheet(rows), "sheet")])
+    found, whole_sheet = run_concurrently([lambda: materialize(quality.issues(plan_rows), "issues"),
+                                           lambda: materialize(sheet.sheet(plan_rows), "sheet")])
     verdicts = quality.verdicts_from(plan_ids, found)
     admission = admit_files(files, disciplines)
     failures = materialize(parse_failures(
-        whole_sheet, plan_ids.join(quality.error_plan_ids(found), "plan_id", "left_anti"), rows),
+        whole_sheet, plan_ids.join(quality.error_plan_ids(found), "plan_id", "left_anti"), plan_rows),
         "parse-failures")
     status = (verdicts.join(admission.select("plan_id", "admitted", "reason"), "plan_id", "left")
               .join(failures.select("plan_id", F.col("message").alias("__parse")), "plan_id", "left"))

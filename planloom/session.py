@@ -133,6 +133,11 @@ class Scratch:
             self._delete(path)
         return result
 
+    def clear(self) -> None:
+        """Delete all tables of the run."""
+        for path in self._paths:
+            self._delete(path)
+
     def _delete(self, path: str) -> None:
         fs, p = _fs_path(self.spark, path)
         fs.delete(p, True)

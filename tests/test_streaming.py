@@ -20,44 +20,8 @@ def _files(spark, rows):
     return spark.createDataFrame(rows, SCHEMAS["plan_files"])
 
 
-def test_plan_stream_equals_batch_after_restart(spark, scratch_dir):
-    # Plan 8 shares all keys with plan 7 but loads earlier (smaller load_seq) and arrives later.
-    same_keys = [r if r[0] != "Лекція 1" else (r[0], 6, 6, 0, 0, None) for r in EDGE_PLAN]
-    rows = spark.createDataFrame(sheet_rows(7, EDGE_PLAN) + sheet_rows(8, same_keys) + sheet_rows(9, OTHER),
-                                 PLAN_ROWS_SCHEMA)
-    f7 = (7, "/u/a.xlsx", None, 1, 5, "t7", T0)
-    f8 = (8, "/u/b.xlsx", None, 1, 2, "t8", T0 + dt.timedelta(days=1))
-    f9 = (9, "/u/c.xlsx", None, 1, 9, "t9", T0)
-    tables = _empty(spark)
-    discs = spark.createDataFrame([(1, "Бази даних", 3, None, 1)], SCHEMAS["disciplines"])
-    inputs = load.Inputs(_files(spark, [f7, f8, f9]), rows, discs, **tables)
-    batch = {r.plan_id: tuple(r) for r in load.load_plans(spark, inputs, f"{scratch_dir}/batch", T0).collect()}
-
-    arrivals = f"{scratch_dir}/arrivals"
-    _files(spark, [f7, f9]).coalesce(1).write.parquet(f"{arrivals}/part1")
-    state, ckpt = f"{scratch_dir}/state", f"{scratch_dir}/ckpt"
-    q = plan_stream.start(plan_stream.manifest_stream(spark, f"{arrivals}/*", files_per_batch=1),
-                          inputs, state, ckpt, T0)
-    q.awaitTermination()
-    # Restart from the checkpoint with a redelivery of plan 7 and the late plan 8.
-    _files(spark, [f7, f8]).coalesce(1).write.parquet(f"{arrivals}/part2")
-    q = plan_stream.start(plan_stream.manifest_stream(spark, f"{arrivals}/*", files_per_batch=1),
-                          inputs, state, ckpt, T0)
-    q.awaitTermination()
-    streamed = {r.plan_id: tuple(r) for r in plan_stream.final_results(spark, state).collect()}
-    assert streamed == batch
-    assert len(plan_stream.committed_versions(spark, state)) == 2
-    v = plan_stream.latest_version(spark, state)
-    for name in ("sections", "themes", "activities"):
-        a = spark.read.parquet(f"{state}/versions/v={v}/tables/{name}").drop("id")
-        b = spark.read.parquet(f"{scratch_dir}/batch/tables/{name}").drop("id")
-        assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
-
-
-
-def _hierarchy(spark, run_dir):
+def _hierarchy(t):
     """Stored rows with their parents' names in place of ids (ids may differ between loads)."""
-    t = {n: spark.read.parquet(f"{run_dir}/tables/{n}") for n in load.STORED}
     sems = t["semesters"].select(F.col("id").alias("semester_id"), F.col("number"))
     secs = (t["sections"].join(sems, "semester_id", "left")
             .select(F.col("id").alias("section_id"), F.col("name").alias("section"), "discipline_id", "number"))
@@ -71,31 +35,57 @@ def _hierarchy(spark, run_dir):
             for n, df in {"semesters": sems.drop("semester_id"), "sections": secs.drop("section_id"),
                           "themes": thms.drop("theme_id"), "activities": acts}.items()}
 
-def test_plan_stream_keeps_published_ids(spark, scratch_dir):
-    rows = spark.createDataFrame(sheet_rows(7, EDGE_PLAN) + sheet_rows(9, OTHER), PLAN_ROWS_SCHEMA)
-    f7 = (7, "/u/a.xlsx", None, 1, 5, "t7", T0)
-    f9 = (9, "/u/c.xlsx", None, 1, 9, "t9", T0)
-    discs = spark.createDataFrame([(1, "Бази даних", 3, None, 1)], SCHEMAS["disciplines"])
-    inputs = load.Inputs(_files(spark, [f7, f9]), rows, discs, **_empty(spark))
+
+
+def _arrive(spark, folder, manifest, plans, part=None):
+    """Write arriving records of the plans in ``manifest``; ``part`` picks some of their rows."""
+    records = []
+    for row in manifest:
+        sheet = sheet_rows(row[0], plans.get(row[0], []))
+        records += [(*row, len(sheet), *cells[1:]) for cells in sheet[part or slice(None)]] or [(*row, len(sheet), *[None] * 8)]
+    spark.createDataFrame(records, plan_stream.ARRIVALS).repartition(2).write.mode("append").parquet(folder)
+
+
+def test_arrivals_are_loaded_once_across_runs(spark, scratch_dir):
+    # Plan 8 shares all keys with plan 7, is older by load_seq, and arrives later. Plan 10 has no rows, plan 11 is blocked.
+    same_keys = [r if r[0] != "Лекція 1" else (r[0], 6, 6, 0, 0, None) for r in EDGE_PLAN]
+    blocked = OTHER + [("Лекція 5", "abc", 0, 0, 0, None)]
+    plans = {7: EDGE_PLAN, 8: same_keys, 9: OTHER, 11: blocked}
+    files = {n: (n, f"/u/{n}.xlsx", None, 1, seq, f"t{n}", T0) for n, seq in ((7, 5), (8, 2), (9, 9), (10, 3), (11, 4))}
+    stored = _empty(spark)
+    disciplines = spark.createDataFrame([(1, "Бази даних", 3, None, 1)], SCHEMAS["disciplines"])
+    rows = spark.createDataFrame([row for n, plan in plans.items() for row in sheet_rows(n, plan)], PLAN_ROWS_SCHEMA)
+    inputs = load.Inputs(_files(spark, list(files.values())), rows, disciplines, **stored)
     batch = {r.plan_id: tuple(r) for r in load.load_plans(spark, inputs, f"{scratch_dir}/batch", T0).collect()}
 
-    arrivals, state, ckpt = f"{scratch_dir}/arrivals", f"{scratch_dir}/state", f"{scratch_dir}/ckpt"
-    _files(spark, [f7]).coalesce(1).write.parquet(f"{arrivals}/part1")
-    _files(spark, [f9]).coalesce(1).write.parquet(f"{arrivals}/part2")
-    q = plan_stream.start(plan_stream.manifest_stream(spark, f"{arrivals}/*", files_per_batch=1),
-                          inputs, state, ckpt, T0)
-    q.awaitTermination()
-    first, second = plan_stream.committed_versions(spark, state)
-    streamed = {r.plan_id: tuple(r) for r in plan_stream.final_results(spark, state).collect()}
-    assert streamed == batch
-    for name in load.STORED:
-        v1 = spark.read.parquet(f"{state}/versions/v={first}/tables/{name}")
-        v2 = spark.read.parquet(f"{state}/versions/v={second}/tables/{name}")
-        # Plan 9 shares no key with plan 7, so every published row stays as it was.
-        assert v1.exceptAll(v2).count() == 0, name
-    assert _hierarchy(spark, f"{state}/versions/v={second}") == _hierarchy(spark, f"{scratch_dir}/batch")
-    ops = {r.operation for r in spark.read.parquet(f"{state}/versions/v={second}/change_log").collect()}
-    assert ops == {"INSERT"}
+    arrivals, progress = f"{scratch_dir}/arrivals", f"{scratch_dir}/progress"
+
+    def run():
+        plan_stream.start(plan_stream.arriving_files(spark, arrivals), stored, disciplines, progress, T0).awaitTermination()
+        return {r.plan_id: (r.run, tuple(r)[:-1]) for r in plan_stream.results(spark, progress).collect()}
+
+    _arrive(spark, arrivals, [files[7], files[10]], plans)
+    _arrive(spark, arrivals, [files[9]], plans, slice(0, 7))
+    assert set(run()) == {7, 10}  # plan 9 waits for the rest of its rows
+    first = {name: table.collect() for name, table in plan_stream.stored_tables(stored, progress).items()}
+    _arrive(spark, arrivals, [files[9]], plans, slice(7, None))
+    _arrive(spark, arrivals, [files[7], files[8], files[11]], plans)
+    assert run() == {n: (1 if n in (7, 10) else 2, result) for n, result in batch.items()}
+
+    after = plan_stream.stored_tables(stored, progress)
+    expected = {n: spark.read.parquet(f"{scratch_dir}/batch/tables/{n}") for n in load.STORED}
+    assert _hierarchy(after) == _hierarchy(expected)
+    for name, rows_before in first.items():  # published rows keep their ids, and plan 7 still wins over plan 8
+        assert set(rows_before) <= set(after[name].collect()), name
+    logs = {part: plan_stream.log(spark, progress, part) for part in ("etl_errors", "change_log", "job_ledger")}
+    for part, rows in logs.items():
+        assert rows.count() == spark.read.parquet(f"{scratch_dir}/batch/{part}").count(), part
+    ids = [r.id for r in logs["change_log"].collect()]
+    assert len(ids) == len(set(ids))
+
+    _arrive(spark, arrivals, list(files.values()), plans)  # everything once more
+    assert run() == {n: (1 if n in (7, 10) else 2, result) for n, result in batch.items()}
+    assert plan_stream.log(spark, progress, "change_log").count() == len(ids)
 
 
 def test_summary_stream_equals_batch(spark, sf001, scratch_dir):
