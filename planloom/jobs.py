@@ -428,8 +428,8 @@ def load_plans(spark, folder, run_time=None):
 
 def refresh_summaries(spark, folder):
     t = Tables(spark, folder)
-    out = new_run_dir(spark, "summaries")
-    return load.refresh_summaries(spark, t, out)
+    stored = {name: t[name] for name in (*load.STORED, "disciplines")}
+    return load.refresh_summaries(spark, stored, new_run_dir(spark, "summaries"))
 
 
 def export_reports(spark, folder):
@@ -486,11 +486,8 @@ def import_roster(spark, folder):
 def stream_summaries(spark, folder):
     """Stream the change log over the stored tables; return the final theme summary."""
     from .streaming import summaries as summary_stream
-    t = Tables(spark, folder)
-    run = new_run_dir(spark, "summary-stream")
+    t, progress = Tables(spark, folder), new_run_dir(spark, "summary-stream")
     log = summary_stream.change_stream(spark, folder, glob="change_log.parquet", files_per_batch=1)
-    start_tables = {"semesters": t.semesters, "sections": t.sections, "themes": t.themes,
-                    "activities": t.activities}
-    query = summary_stream.start(log, start_tables, t.disciplines, f"{run}/state", f"{run}/checkpoint")
-    query.awaitTermination()
-    return summary_stream.latest(spark, f"{run}/state", "theme_summary").select(*summary_stream.THEME_COLUMNS)
+    stored = {name: t[name] for name in load.STORED}
+    summary_stream.start(log, stored, t.disciplines, progress).awaitTermination()
+    return summary_stream.summary(spark, progress, "theme_summary").select(*summary_stream.THEME_COLUMNS)

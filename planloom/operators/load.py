@@ -68,9 +68,14 @@ def gate(rows: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
 def refresh_summaries(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
     """Recompute and write the five summaries; one status row per summary.
 
-    A summary that fails, even because a table or column is missing, is
-    reported with its message and does not stop the others.
+    Activities are read once, for all of them. A summary that fails, even
+    because a table or column is missing, is reported with its message and does not stop the others.
     """
+    try:
+        tables = {**tables, "activities": materialize(summaries.activity_cells(tables["activities"]), "activity-cells")}
+    except Exception:
+        pass  # each summary that needs activities meets the failure again and reports it
+
     def refresh(item):
         pos, name = item
         try:

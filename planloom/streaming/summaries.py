@@ -1,16 +1,18 @@
 """Keeping the summaries current by consuming the change log as a stream.
 
-The change log is read as a file stream with a declared schema. Each
-micro-batch (``foreachBatch``) applies its changes to the stored tables of
-the previous version: per record the change with the largest id wins
-(INSERT and UPDATE set the row from ``new_data``, DELETE removes it), which
-equals applying the batch's changes one by one in id order. The next table
-version and all five summaries are then written under the batch id and
-published with a ``_COMMITTED`` marker; a summary that fails to refresh is
-reported in the status table and the stream goes on.
-
-Per-record resolution is an aggregate (map-side combined), so a record that
-receives a large share of all changes costs no more than a group-by key.
+Changes apply in the order of their ids: per record the one with the largest id
+wins, and one that arrives after a later change to the same record is skipped.
+INSERT and UPDATE set the row to ``new_data``, DELETE removes it.
+
+Summaries are kept by differences. Every changed activity is taken out of the
+cell (theme, type and control form) that it was in and added to the one it is
+in now, so activities are never counted again. Rows of themes and sections are then
+rewritten only where a change reaches them. The few rows per type, semester and
+control form change by the difference that the touched sections make: all
+their counts, distinct ones included, add up over sections.
+
+All of it is kept in a progress folder that the caller names (see
+``progress.Progress``), so a new run goes on where the last one stopped.
 """
 
 from __future__ import annotations
@@ -19,66 +21,134 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators import changes, load
-from ..session import list_names, path_exists
+from ..operators import changes, load, summaries
+from ..session import Scratch, run_concurrently
 from ..tables import SCHEMAS
+from .progress import Progress
 
-TABLES = ("semesters", "sections", "themes", "activities")
 THEME_COLUMNS = ["theme_id", "theme_name", "stored_total_hours", "section_id", "activity_count",
                  "calculated_total_hours"]
+#: Key of each summary, and its columns that add up over sections; the others have a row per theme or section.
+KEYS = {"section_summary": "section_id", "theme_summary": "theme_id", "activity_type_summary": "activity_type_id",
+        "semester_summary": "semester_id", "control_form_summary": "control_form_id"}
+SUMS = {"activity_type_summary": ["activity_count", "total_hours", "themes_with_type", "sections_with_type"],
+        "semester_summary": ["section_count", *summaries.COUNTS],
+        "control_form_summary": ["activity_count", "total_hours", "themes_with_form"]}
 
 
-def apply_changes(current: DataFrame, log: DataFrame, table_name: str) -> DataFrame:
-    """``current`` after the logged changes of ``table_name`` in ``log``.
+def new_changes(log: DataFrame, applied: DataFrame | None) -> DataFrame:
+    """The last change to each record in ``log``, unless a later one is among those ``applied`` (table_name, record_id, id)."""
+    record = ["table_name", "record_id"]
+    last = log.groupBy(*record).agg(F.max(F.struct("id", "operation", "new_data")).alias("last")).select(*record, "last.*")
+    if applied is None:
+        return last
+    known = applied.groupBy(*record).agg(F.max("id").alias("known_id"))
+    return last.join(known, record, "left").where("known_id IS NULL OR id > known_id").drop("known_id")
 
-    A change naming a missing row is an upsert (INSERT/UPDATE) or nothing (DELETE).
-    """
-    cols = changes.TABLE_COLUMNS[table_name]
-    schema = ", ".join(f"{n} {t}" for n, t in cols)
-    last = (log.filter(F.col("table_name") == table_name)
-            .groupBy("record_id")
-            .agg(F.max(F.struct("id", "operation", "new_data")).alias("last")))
-    image = F.from_json(F.col("last.new_data"), schema)
-    upserts = (last.filter(F.col("last.operation") != "DELETE")
-               .select(F.col("record_id").alias("id"), *[image[n].alias(n) for n, _ in cols if n != "id"]))
-    kept = current.join(last.select(F.col("record_id").alias("id")), "id", "left_anti")
-    return kept.select(*[n for n, _ in cols]).unionByName(upserts)
+
+def changed_rows(log: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of table ``name`` that ``log`` (one change per record) sets, and the ids of those that it deletes."""
+    own = log.where(F.col("table_name") == name)
+    columns = changes.TABLE_COLUMNS[name]
+    image = F.from_json("new_data", ", ".join(f"{n} {t}" for n, t in columns))
+    rows = own.where("operation <> 'DELETE'").select(F.col("record_id").alias("id"),
+                                                     *[image[n].alias(n) for n, _ in columns if n != "id"])
+    return rows, own.where("operation = 'DELETE'").select(F.col("record_id").alias("id"))
 
 
-def committed_versions(spark: SparkSession, state_dir: str) -> list[int]:
-    root = f"{state_dir}/versions"
-    return sorted(int(n[2:]) for n in list_names(spark, root)
-                  if n.startswith("v=") and path_exists(spark, f"{root}/{n}/_COMMITTED"))
+def cell_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Cells of the activities in ``after``, less those of the same activities in ``before``."""
+    added, removed = summaries.activity_cells(after), summaries.activity_cells(before)
+    return added.unionByName(removed.withColumns({c: -F.col(c) for c in ("n_activities", "hours")}))
 
 
 class SummaryStream:
-    """Per-batch handler of the change-log stream (see the module docstring)."""
-
-    def __init__(self, start: dict[str, DataFrame], disciplines: DataFrame, state_dir: str):
-        self.start = start
-        self.disciplines = disciplines
-        self.state_dir = state_dir.rstrip("/")
-
-    def __call__(self, log: DataFrame, batch_id: int) -> None:
-        spark = log.sparkSession
-        prior = [v for v in committed_versions(spark, self.state_dir) if v < batch_id]
-        if prior:
-            base = f"{self.state_dir}/versions/v={prior[-1]}/tables"
-            current = {n: spark.read.parquet(f"{base}/{n}") for n in TABLES}
-        else:
-            current = self.start
-        out = f"{self.state_dir}/versions/v={batch_id}"
-        staged = log.select("id", "table_name", "operation", "record_id", "new_data")
-        staged.write.mode("overwrite").parquet(f"{out}/batch_changes")
-        staged = spark.read.parquet(f"{out}/batch_changes")
-        after = {}
-        for name in TABLES:
-            apply_changes(current[name], staged, name).write.mode("overwrite").parquet(f"{out}/tables/{name}")
-            after[name] = spark.read.parquet(f"{out}/tables/{name}")
-        status = load.refresh_summaries(spark, {**after, "disciplines": self.disciplines}, f"{out}/summaries")
-        status.write.mode("overwrite").parquet(f"{out}/summary_status")
-        spark.createDataFrame([(batch_id,)], "batch BIGINT").coalesce(1) \
-            .write.mode("overwrite").parquet(f"{out}/_COMMITTED")
+    """Handler of the micro-batches of the change log (see the module docstring)."""
+
+    def __init__(self, stored: dict[str, DataFrame], disciplines: DataFrame, progress: Progress):
+        self.stored, self.disciplines, self.progress = stored, disciplines, progress
+
+    def __call__(self, log: DataFrame, batch: int) -> None:
+        progress = self.progress
+        scratch = Scratch(progress.spark, "changes")
+        log = scratch.store(new_changes(log, progress.read("applied", batch)), "changes")
+        progress.write(log.select("table_name", "record_id", "id"), "applied", batch)
+        for name in load.STORED:
+            rows, gone = changed_rows(log, name)
+            progress.write_rows(rows, f"tables/{name}", batch, gone)
+        if progress.end() == 0:
+            progress.write(summaries.activity_cells(self.stored["activities"]), "cells/start", 0)
+        before, after = (self._tables(upto) for upto in (batch, batch + 1))
+        ids = {name: log.where(F.col("table_name") == name).select(F.col("record_id").alias("id")) for name in load.STORED}
+        moved = [scratch.store(tables["activities"].join(ids["activities"], "id", "left_semi"), "moved") for tables in (before, after)]
+        progress.write(cell_differences(*moved), "cells/changes", batch)
+
+        sections, themes = self._reached(before, after, ids, moved[0].union(moved[1]), scratch)
+        near = [{**tables, "sections": scratch.store(tables["sections"].join(sections, "id", "left_semi"), "sections"),
+                 "themes": scratch.store(tables["themes"].join(themes, "id", "left_semi"), "themes"),
+                 "activities": scratch.store(self._cells(upto, themes), "cells")}
+                for tables, upto in ((before, batch), (after, batch + 1))]
+        whole = {**after, "activities": self._cells(batch + 1)}
+        status = run_concurrently([lambda name=name: self._refresh(name, near, whole, batch) for name in KEYS], max_workers=5)
+        progress.write(progress.spark.createDataFrame(status, "view_name STRING, refreshed BOOLEAN, error STRING"), "status", batch)
+        scratch.clear()
+        progress.finish(batch)
+
+    def _tables(self, before: int) -> dict[str, DataFrame]:
+        tables = {name: self.progress.table(self.stored[name], name, before) for name in load.STORED}
+        return {**tables, "disciplines": self.disciplines}
+
+    def _cells(self, before: int, themes: DataFrame | None = None) -> DataFrame:
+        """Cells as the batches before ``before`` left them, of all themes or of those given."""
+        cells = self.progress.read("cells/start", 1).drop("batch")
+        if (more := self.progress.read("cells/changes", before)) is not None:
+            cells = cells.unionByName(more.drop("batch"))
+        if themes is not None:
+            cells = cells.join(themes.withColumnRenamed("id", "theme_id"), "theme_id", "left_semi")
+        return (cells.groupBy("theme_id", "type_id", "control_form_id")
+                .agg(F.sum("n_activities").alias("n_activities"), F.sum("hours").alias("hours")).where("n_activities > 0"))
+
+    @staticmethod
+    def _reached(before, after, ids, activities, scratch) -> tuple[DataFrame, DataFrame]:
+        """Ids of the sections that the changes reach, before or after them, and of all themes there."""
+        both = lambda name, *columns: before[name].select("id", *columns).union(after[name].select("id", *columns))
+        changed = ids["themes"].union(activities.select("theme_id")).distinct()
+        places = both("themes", "section_id")
+        of_semesters = both("sections", "semester_id").join(ids["semesters"].toDF("semester_id"), "semester_id", "left_semi")
+        sections = scratch.store(ids["sections"].union(places.join(changed, "id", "left_semi").select("section_id"))
+                                 .union(of_semesters.select("id")).where("id IS NOT NULL").distinct(), "reached-sections")
+        inside = places.join(sections.toDF("section_id"), "section_id", "left_semi").select("id")
+        return sections, scratch.store(changed.union(inside).distinct(), "reached-themes")
+
+    def _refresh(self, name: str, near: list[dict], whole: dict, batch: int) -> tuple[str, bool, str | None]:
+        """Write the rows of a summary that change; all of them if it is new or could not be refreshed before."""
+        progress, key, summarize = self.progress, KEYS[name], summaries.STORED_SUMMARIES[name]
+        try:
+            current = progress.latest(f"summaries/{name}", batch, key)
+            failed = progress.read("status", batch)
+            if current is None or not failed.where((F.col("batch") == batch - 1) & (F.col("view_name") == name) & ~F.col("refreshed")).isEmpty():
+                rows, old = summarize(whole), current
+            else:
+                old, rows = (summarize(tables) for tables in near)
+                if name in SUMS:
+                    rows, old = self._add_difference(name, current, old, rows), current
+            gone = None if old is None else old.select(key).join(rows.select(key), key, "left_anti")
+            progress.write_rows(rows, f"summaries/{name}", batch, gone)
+            return name, True, None
+        except Exception as problem:
+            return name, False, (str(problem) or repr(problem)).splitlines()[0]
+
+    @staticmethod
+    def _add_difference(name: str, current: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+        """``new`` rows with the sums of ``current``, less ``old``, plus ``new``."""
+        key, sums = KEYS[name], SUMS[name]
+        signed = [table.select(key, *[(sign * F.col(c)).alias(c) for c in sums])
+                  for table, sign in ((current, 1), (old, -1), (new, 1))]
+        totals = signed[0].union(signed[1]).union(signed[2]).groupBy(key).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
+        rows = new.drop(*sums).join(totals, key)
+        if name == "activity_type_summary":
+            rows = rows.withColumn("avg_hours_per_activity", summaries.average_hours())
+        return rows.select(new.columns)
 
 
 def change_stream(spark: SparkSession, folder: str, glob: str | None = None,
@@ -91,16 +161,27 @@ def change_stream(spark: SparkSession, folder: str, glob: str | None = None,
     return reader.parquet(folder)
 
 
-def start(log_stream: DataFrame, start_tables: dict[str, DataFrame], disciplines: DataFrame,
-          state_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    writer = (log_stream.writeStream.foreachBatch(SummaryStream(start_tables, disciplines, state_dir))
-              .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+def start(log: DataFrame, stored: dict[str, DataFrame], disciplines: DataFrame, progress_folder: str,
+          available_now: bool = True) -> StreamingQuery:
+    """Apply a stream of changes to the ``stored`` tables and keep their summaries current.
+
+    A new run over the same ``progress_folder`` goes on where the last one stopped; ``stored``
+    must be the tables that the first run was given. A summary that cannot be refreshed is
+    reported (``status``), does not stop the stream, and is computed anew with the next batch.
+    """
+    progress = Progress(disciplines.sparkSession, progress_folder)
+    writer = (log.writeStream.foreachBatch(SummaryStream(stored, disciplines, progress))
+              .option("checkpointLocation", f"{progress.folder}/checkpoint"))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def summary(spark: SparkSession, progress_folder: str, name: str) -> DataFrame:
+    """One of the five summaries after all finished batches."""
+    progress = Progress(spark, progress_folder)
+    return progress.latest(f"summaries/{name}", progress.end(), KEYS[name])
 
 
-def latest(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
-    """A summary (or ``tables/<name>``) of the latest published version."""
-    v = committed_versions(spark, state_dir)[-1]
-    sub = "tables" if name in TABLES else "summaries"
-    return spark.read.parquet(f"{state_dir}/versions/v={v}/{sub}/{name}")
+def status(spark: SparkSession, progress_folder: str) -> DataFrame:
+    """Which summaries each batch refreshed, with the error of those that failed."""
+    progress = Progress(spark, progress_folder)
+    return progress.read("status", progress.end())

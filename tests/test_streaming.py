@@ -1,8 +1,9 @@
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
-from planloom.operators import changes, load, summaries
+from planloom.operators import load, summaries
 from planloom.streaming import plans as plan_stream
 from planloom.streaming import summaries as summary_stream
 from planloom.tables import SCHEMAS, read_table
@@ -88,26 +89,53 @@ def test_arrivals_are_loaded_once_across_runs(spark, scratch_dir):
     assert plan_stream.log(spark, progress, "change_log").count() == len(ids)
 
 
-def test_summary_stream_equals_batch(spark, sf001, scratch_dir):
+def test_summaries_follow_changes_in_id_order(spark, sf001, scratch_dir):
     log = read_table(spark, sf001, "change_log")
-    staged = f"{scratch_dir}/log"
-    for i, (lo, hi) in enumerate([(0, 200), (200, 450), (450, 10**12)]):
-        log.filter((F.col("id") > lo) & (F.col("id") <= hi)).coalesce(1).write.parquet(f"{staged}/p{i}")
-    start = {n: read_table(spark, sf001, n) for n in ("semesters", "sections", "themes", "activities")}
-    discs = read_table(spark, sf001, "disciplines")
-    q = summary_stream.start(summary_stream.change_stream(spark, f"{staged}/*", files_per_batch=1),
-                             start, discs, f"{scratch_dir}/state", f"{scratch_dir}/ckpt")
-    q.awaitTermination()
-    assert len(summary_stream.committed_versions(spark, f"{scratch_dir}/state")) == 3
-    applied = {n: summary_stream.apply_changes(start[n], log, n) for n in start}
-    replayed = changes.replay(log, "themes")
-    themes_final = applied["themes"]
-    # Every theme touched by the log ends as its last logged image.
-    touched = {r.id: tuple(r) for r in replayed.collect()}
-    for r in themes_final.collect():
-        if r.id in touched:
-            assert tuple(r) == touched[r.id]
-    expected = summaries.theme_summary(applied["themes"], applied["sections"], applied["semesters"],
-                                       applied["activities"])
-    got = summary_stream.latest(spark, f"{scratch_dir}/state", "theme_summary")
-    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    stored = {n: read_table(spark, sf001, n) for n in load.STORED}
+    disciplines = read_table(spark, sf001, "disciplines")
+    # Changes made up for the test: a semester that sections already name appears, another one is renumbered.
+    made_up = [(10**9, T0, "semesters", "INSERT", 77, None, '{"id": 77, "weeks": 3, "number": 7, "hours_per_week": 2}'),
+               (10**9 + 1, T0, "sections", "UPDATE", stored["sections"].first().id, None,
+                '{"id": 0, "name": "moved", "semester_id": 77, "discipline_id": 1}'),
+               (10**9 + 2, T0, "semesters", "UPDATE", 5, None, '{"id": 5, "weeks": 9, "number": 55, "hours_per_week": 1}')]
+    log = log.unionByName(spark.createDataFrame(made_up, ", ".join(SCHEMAS["change_log"].split(", ")[:7])),
+                          allowMissingColumns=True)
+
+    tables = {n: {r.id: r.asDict() for r in table.collect()} for n, table in stored.items()}
+    for change in sorted(log.collect(), key=lambda r: r.id):
+        if change.operation == "DELETE":
+            tables[change.table_name].pop(change.record_id, None)
+        else:
+            image = json.loads(change.new_data)
+            columns = stored[change.table_name].columns
+            tables[change.table_name][change.record_id] = {c: image.get(c) for c in columns} | {"id": change.record_id}
+    final = {n: spark.createDataFrame([tuple(row[c] for c in stored[n].columns) for row in rows.values()], stored[n].schema)
+             for n, rows in tables.items()} | {"disciplines": disciplines}
+
+    # The newest changes come first, and the first part is delivered twice.
+    arriving, progress = f"{scratch_dir}/log", f"{scratch_dir}/progress"
+    for low, high in ((300, 10**10), (0, 150), (150, 300), (300, 10**10)):
+        log.where(F.col("id").between(low + 1, high)).write.mode("append").parquet(arriving)
+        summary_stream.start(summary_stream.change_stream(spark, arriving), stored, disciplines, progress).awaitTermination()
+    for name, summarize in summaries.STORED_SUMMARIES.items():
+        expected = summarize(final)
+        found = summary_stream.summary(spark, progress, name).select(expected.columns)
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str), name
+
+
+def test_failed_summary_is_reported_and_made_up_for(spark, sf001, scratch_dir, monkeypatch):
+    log = read_table(spark, sf001, "change_log")
+    stored = {n: read_table(spark, sf001, n) for n in load.STORED}
+    disciplines = read_table(spark, sf001, "disciplines")
+    arriving, progress = f"{scratch_dir}/log", f"{scratch_dir}/progress"
+    summarize = summaries.STORED_SUMMARIES["semester_summary"]
+    for turn, broken in enumerate((False, True, False)):
+        log.where(F.col("id") % 3 == turn).write.mode("append").parquet(arriving)
+        monkeypatch.setitem(summaries.STORED_SUMMARIES, "semester_summary", (lambda t: t["nothing"]) if broken else summarize)
+        summary_stream.start(summary_stream.change_stream(spark, arriving), stored, disciplines, progress).awaitTermination()
+    failed = summary_stream.status(spark, progress).where("NOT refreshed").collect()
+    assert [(r.view_name, r.batch, r.error) for r in failed] == [("semester_summary", 1, "'nothing'")]
+    end = summary_stream.Progress(spark, progress)
+    final = {n: end.table(stored[n], n, end.end()) for n in load.STORED}
+    found = summary_stream.summary(spark, progress, "semester_summary")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, summarize(final).select(found.columns).collect()))
