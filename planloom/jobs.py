@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.ids import max_id
-from .operators import audit, catalog, changes, duplicates, edits, load, merge, policies, records, summaries
+from .operators import (
+    audit, catalog, changes, duplicates, edits, history, load, merge, policies, records, summaries)
 from .plans import hours, quality, sheet
 from .sources import manifest, reports
 from .session import materialize, new_run_dir, run_concurrently
@@ -23,6 +24,9 @@ from .tables import Tables
 # Clock and retention of the change-log consumer jobs.
 CONSUMER_NOW = dt.datetime(2025, 2, 15, 0, 0, 0)
 RETENTION_DAYS = 30
+# Changes from this moment on are undone, and moments at which past summaries are shown.
+UNDO_SINCE = dt.datetime(2025, 1, 15)
+MONTHS = [dt.datetime(2024 + month // 13, (month - 1) % 12 + 1, 1) for month in range(9, 15)]
 TOPICS_PAGE, TOPICS_PER_PAGE = 2, 50
 
 
@@ -263,6 +267,38 @@ def record_histories(spark, folder):
     return changes.record_histories(Tables(spark, folder).change_log)
 
 
+def _stored(tables: Tables) -> dict[str, DataFrame]:
+    return {name: tables[name] for name in load.STORED}
+
+
+def undo_changes(spark, folder, since=UNDO_SINCE, run_time=None):
+    """Undo all changes since a moment; the restored tables and the undo's own changes land in a new run folder."""
+    t, out = Tables(spark, folder), new_run_dir(spark, "undo")
+    history.undone_records(t.change_log, since).write.parquet(f"{out}/undone")
+    undone, before, after = spark.read.parquet(f"{out}/undone"), _stored(t), {}
+    for name, table in history.restored_tables(before, undone).items():
+        table.write.parquet(f"{out}/tables/{name}")
+        after[name] = spark.read.parquet(f"{out}/tables/{name}")
+    load.change_rows(before, after, max_id(t.change_log), run_time or CONSUMER_NOW).write.parquet(f"{out}/change_log")
+    return undone
+
+
+def summary_history(spark, folder, moments=MONTHS):
+    """Every section's summary at the start of each month."""
+    t = Tables(spark, folder)
+    return history.summary_history(t.change_log, _stored(t), t.disciplines, moments)
+
+
+def unlogged_writes(spark, folder, run_time=None):
+    """Find gaps in the change log; rows that complete it up to the stored tables land in a new run folder."""
+    t, out = Tables(spark, folder), new_run_dir(spark, "unlogged")
+    history.unlogged_writes(t.change_log, _stored(t)).write.parquet(f"{out}/gaps")
+    gaps = spark.read.parquet(f"{out}/gaps")
+    missing = load.log_rows(gaps.where("before_id IS NULL"), max_id(t.change_log), run_time or CONSUMER_NOW)
+    missing.write.parquet(f"{out}/change_log")
+    return gaps.drop("old_data", "new_data")
+
+
 def recent_changes(spark, folder, limit=50, table_name=None, operation=None):
     return changes.recent_changes(Tables(spark, folder).change_log, limit, table_name, operation)
 

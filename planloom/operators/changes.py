@@ -65,7 +65,7 @@ def parse_image(col: Column) -> Column:
 def values_differ(a: Column, b: Column) -> Column:
     """Null-safe inequality of two JSON value texts; numbers compare by value."""
     a, b = (F.coalesce(value, F.lit("null")) for value in (a, b))
-    same_number = a.try_cast("decimal(38,10)") == b.try_cast("decimal(38,10)")
+    same_number = a.try_cast("decimal(38,18)") == b.try_cast("decimal(38,18)")
     return (a != b) & ~F.coalesce(same_number, F.lit(False))
 
 
@@ -96,6 +96,22 @@ def replay(change_log: DataFrame, table_name: str = "themes") -> DataFrame:
                        *[image[n].alias(n) for n, _ in cols if n != "id"])
 
 
+def changed_rows(log: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of table ``name`` that ``log`` (one change per record) sets, and the ids of those that it deletes."""
+    own = log.where(F.col("table_name") == name)
+    columns = TABLE_COLUMNS[name]
+    image = F.from_json("new_data", ", ".join(f"{n} {t}" for n, t in columns))
+    rows = own.where("operation <> 'DELETE'").select(F.col("record_id").alias("id"),
+                                                     *[image[n].alias(n) for n, _ in columns if n != "id"])
+    return rows, own.where("operation = 'DELETE'").select(F.col("record_id").alias("id"))
+
+
+def set_rows(table: DataFrame, rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """``table`` with ``rows`` in place of those of the same ids, and without the ids in ``gone``."""
+    kept = table.join(rows.select("id").union(gone.select("id")), "id", "left_anti")
+    return kept.select(table.columns).unionByName(rows.select(table.columns))
+
+
 def capture_changes(old: DataFrame, new: DataFrame, table_name: str,
                     columns: list[str] | None = None) -> DataFrame:
     """Net changes between two snapshots of one table, as change-log rows.
@@ -123,16 +139,19 @@ def capture_changes(old: DataFrame, new: DataFrame, table_name: str,
                     F.coalesce(F.col("n_id"), F.col("o_id")).cast("bigint").alias("record_id"),
                     F.when(in_old, old_img).alias("old_data"),
                     F.when(in_new, new_img).alias("new_data"),
-                    F.when(F.col("operation") == "UPDATE", diffs).alias("changed_fields"))
-            # Exact copies of a snapshot row would repeat a change; the change
-            # set is small next to the snapshots, so copies are dropped here.
-            .dropDuplicates())
+                    F.when(F.col("operation") == "UPDATE", diffs).alias("changed_fields")))
+
+
+def _with_parsed(rows: DataFrame, old: str, new: str) -> DataFrame:
+    """Add both images as maps, each parsed once; images that are equal as text are not parsed."""
+    differ = ~F.col(old).eqNullSafe(F.col(new))
+    return rows.withColumns({"old_map": F.when(differ, parse_image(F.col(old))), "new_map": F.when(differ, parse_image(F.col(new)))})
 
 
 def changed_fields(change_log: DataFrame) -> DataFrame:
     """Recompute each UPDATE's changed fields from its images and compare to the stored list."""
-    upd = change_log.filter(F.col("operation") == "UPDATE")
-    computed = differing_keys(parse_image(F.col("old_data")), parse_image(F.col("new_data")))
+    upd = _with_parsed(change_log.filter(F.col("operation") == "UPDATE"), "old_data", "new_data")
+    computed = differing_keys(F.col("old_map"), F.col("new_map"))
     stored = F.col("changed_fields")
     agrees = (F.when(stored.isNull(), F.size(F.col("computed")) == 0)
               .otherwise(stored == F.col("computed")))
@@ -149,9 +168,9 @@ def record_histories(change_log: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS
     numbered = ordinal(rows, group, ["id"], "chunk", "version")
     with_prev = previous_in_order(numbered, group, "id", "chunk",
                                   F.struct(F.col("image").alias("image")), "prev")
-    changed = F.when(F.col("version") > 1, differing_keys(parse_image(F.col("prev.image")),
-                                                          parse_image(F.col("image"))))
-    return with_prev.select("table_name", "record_id", "version", "id", "operation", "image",
+    parsed = _with_parsed(with_prev.withColumn("before", F.col("prev.image")), "before", "image")
+    changed = F.when(F.col("version") > 1, differing_keys(F.col("old_map"), F.col("new_map")))
+    return parsed.select("table_name", "record_id", "version", "id", "operation", "image",
                             changed.alias("changed"))
 
 

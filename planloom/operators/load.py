@@ -96,7 +96,12 @@ def change_rows(before: dict[str, DataFrame], after: dict[str, DataFrame], base_
     for name in STORED:
         diff = changes.capture_changes(before[name], after[name], name)
         parts = diff if parts is None else parts.unionByName(diff)
-    numbered = assign_ids(parts, ["table_name", "record_id"], base_id)
+    return log_rows(parts, base_id, run_time)
+
+
+def log_rows(found: DataFrame, base_id: int, run_time: dt.datetime) -> DataFrame:
+    """Changes (table_name, operation, record_id, images, changed_fields) as change-log rows with ids above ``base_id``."""
+    numbered = assign_ids(found, ["table_name", "record_id"], base_id)
     return numbered.select(
         "id", F.lit(run_time).cast("timestamp_ntz").alias("changed_at"), "table_name", "operation",
         "record_id", "old_data", "new_data", "changed_fields", F.lit(None).cast("string").alias("changed_by"),

@@ -46,16 +46,6 @@ def new_changes(log: DataFrame, applied: DataFrame | None) -> DataFrame:
     return last.join(known, record, "left").where("known_id IS NULL OR id > known_id").drop("known_id")
 
 
-def changed_rows(log: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """Rows of table ``name`` that ``log`` (one change per record) sets, and the ids of those that it deletes."""
-    own = log.where(F.col("table_name") == name)
-    columns = changes.TABLE_COLUMNS[name]
-    image = F.from_json("new_data", ", ".join(f"{n} {t}" for n, t in columns))
-    rows = own.where("operation <> 'DELETE'").select(F.col("record_id").alias("id"),
-                                                     *[image[n].alias(n) for n, _ in columns if n != "id"])
-    return rows, own.where("operation = 'DELETE'").select(F.col("record_id").alias("id"))
-
-
 def cell_differences(before: DataFrame, after: DataFrame) -> DataFrame:
     """Cells of the activities in ``after``, less those of the same activities in ``before``."""
     added, removed = summaries.activity_cells(after), summaries.activity_cells(before)
@@ -74,7 +64,7 @@ class SummaryStream:
         log = scratch.store(new_changes(log, progress.read("applied", batch)), "changes")
         progress.write(log.select("table_name", "record_id", "id"), "applied", batch)
         for name in load.STORED:
-            rows, gone = changed_rows(log, name)
+            rows, gone = changes.changed_rows(log, name)
             progress.write_rows(rows, f"tables/{name}", batch, gone)
         if progress.end() == 0:
             progress.write(summaries.activity_cells(self.stored["activities"]), "cells/start", 0)
