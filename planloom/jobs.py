@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .functions.ids import max_id
 from .operators import (
-    audit, catalog, changes, duplicates, edits, history, load, merge, policies, records, summaries)
+    audit, cascades, catalog, changes, drift, duplicates, edits, history, load, merge, policies, records, rejections, summaries)
 from .plans import hours, quality, sheet
 from .sources import manifest, reports
 from .session import materialize, new_run_dir, run_concurrently
@@ -419,6 +419,24 @@ def latest_activities(spark, folder):
                     "n_rows"))
 
 
+def plan_drift(spark, folder):
+    """Differences between stored activities and the newest plan of their section."""
+    t = Tables(spark, folder)
+    loadable = load.prepare(t.plan_files.dropDuplicates(["plan_id"]), t.plan_rows, t.disciplines).batch
+    return drift.plan_drift(loadable, *_stored(t).values())
+
+
+def store_rejections(spark, folder, run_time=None):
+    """Records of valid plans that the store would refuse, logged in a new run folder."""
+    t, out = Tables(spark, folder), new_run_dir(spark, "rejections")
+    writes = rejections.planned_writes(*_loadable(spark, folder), t.disciplines)
+    rejections.store_rejections(writes, t.plan_files).write.parquet(f"{out}/found")
+    found = spark.read.parquet(f"{out}/found")
+    log = audit.with_log_ids(found.withColumn("row_number", F.lit(None).cast("int")), max_id(t.etl_errors), run_time or CONSUMER_NOW)
+    log.write.parquet(f"{out}/etl_errors")
+    return found
+
+
 # ------------------------------------------------------------------ loading
 
 def admit_files(spark, folder):
@@ -489,6 +507,22 @@ def cascade_delete(spark, folder):
     return spark.read.parquet(f"{out}/deleted")
 
 
+def purge_violations(spark, folder, run_time=None):
+    """Delete all rows that break the store's rules; the remaining tables and the logged deletes land in a new run folder."""
+    t, out = Tables(spark, folder), new_run_dir(spark, "purge")
+
+    def store(table, name):
+        table.write.parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
+    tables = {name: t[name] for name in cascades.TABLES} | {"job_ledger": audit.job_ledger(t.job_events)}
+    requested = store(cascades.violating_rows(tables), "requests")
+    outcomes, remaining = cascades.delete_rows(tables, requested, store)
+    after = {name: store(table, f"tables/{name}") for name, table in remaining.items()}
+    store(load.change_rows(tables, after, max_id(t.change_log), run_time or CONSUMER_NOW), "change_log")
+    return outcomes
+
+
 def merge_duplicates(spark, folder, run_time=None):
     """Merge records stored twice; the merged tables and the changes to log land in a new run folder."""
     t, out = Tables(spark, folder), new_run_dir(spark, "duplicates")
