@@ -480,6 +480,18 @@ def load_plans(spark, folder, run_time=None):
     return load.load_plans(spark, load.read_inputs(spark, folder), out, run_time or CONSUMER_NOW)
 
 
+def load_plans_twice(spark, folder, run_time=None):
+    """Load all plans two times in a row; the second load should change nothing."""
+    inputs = load.read_inputs(spark, folder)
+    return load.load_twice(spark, inputs, new_run_dir(spark, "load-twice"), run_time or CONSUMER_NOW)
+
+
+def recover_runs(spark, folder, run_time=None):
+    """Load the plans again whose runs failed or never ended; outputs and the renewed ledger land in a new run folder."""
+    ledger = audit.job_ledger(Tables(spark, folder).job_events)
+    return load.recover_runs(spark, load.read_inputs(spark, folder), ledger, new_run_dir(spark, "recovery"), run_time or CONSUMER_NOW)
+
+
 def refresh_summaries(spark, folder):
     t = Tables(spark, folder)
     stored = {name: t[name] for name in (*load.STORED, "disciplines")}

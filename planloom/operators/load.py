@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -227,7 +227,10 @@ def load_plans(spark: SparkSession, inputs: Inputs, out_dir: str,
     def write_table(name):
         return lambda: getattr(result, name).write.parquet(f"{out_dir}/tables/{name}")
 
-    run_concurrently([write_table(n) for n in STORED] + [write_report, write_error_log, write_results])
+    def write_plan_sections():
+        result.plan_sections.write.parquet(f"{out_dir}/plan_sections")
+
+    run_concurrently([write_table(n) for n in STORED] + [write_report, write_error_log, write_results, write_plan_sections])
     after = {n: spark.read.parquet(f"{out_dir}/tables/{n}") for n in STORED}
 
     def write_changes():
@@ -241,7 +244,7 @@ def load_plans(spark: SparkSession, inputs: Inputs, out_dir: str,
 
     run_concurrently([write_changes, write_summaries])
     _commit(spark, out_dir, ["tables/" + n for n in STORED]
-            + ["change_log", "summaries", "summary_status", "reports", "etl_errors", "results", "job_ledger"])
+            + ["change_log", "summaries", "summary_status", "reports", "etl_errors", "results", "job_ledger", "plan_sections"])
     return spark.read.parquet(f"{out_dir}/results")
 
 
@@ -268,3 +271,60 @@ def next_inputs(spark: SparkSession, previous: Inputs, run_dir: str) -> Inputs:
                   tables["sections"], tables["themes"], tables["activities"],
                   log if previous.change_log is None else previous.change_log.unionByName(log),
                   errors if previous.etl_errors is None else previous.etl_errors.unionByName(errors))
+
+
+def changes_by_plan(spark: SparkSession, run_dir: str) -> DataFrame:
+    """(plan_id, change_rows): how many change-log rows a finished run wrote for each plan's records, if any."""
+    themes, activities = (spark.read.parquet(f"{run_dir}/tables/{name}") for name in ("themes", "activities"))
+    places = {"sections": themes.select("section_id", F.col("section_id").alias("record_id")).distinct(),
+              "themes": themes.select("section_id", F.col("id").alias("record_id")),
+              "activities": activities.join(themes.select(F.col("id").alias("theme_id"), "section_id"), "theme_id")
+              .select("section_id", F.col("id").alias("record_id"))}
+    log = spark.read.parquet(f"{run_dir}/change_log").select("table_name", "record_id")
+    changed = None
+    for name, place in places.items():
+        found = log.where(F.col("table_name") == name).join(place, "record_id").select("section_id")
+        changed = found if changed is None else changed.union(found)
+    counts = changed.groupBy("section_id").agg(F.count("*").alias("n"))
+    return (spark.read.parquet(f"{run_dir}/plan_sections").join(counts, "section_id")
+            .groupBy("plan_id").agg(F.sum("n").alias("change_rows")))
+
+
+def load_twice(spark: SparkSession, inputs: Inputs, out_dir: str, run_time: dt.datetime) -> DataFrame:
+    """Load all plans, and then again over the tables that the first load wrote.
+
+    Returns per plan its status, first_created (records that the first load created), the
+    second load's counters, and change_rows, which the second load logged for the plan's records.
+    """
+    first = load_plans(spark, inputs, f"{out_dir}/first", run_time)
+    second = load_plans(spark, next_inputs(spark, inputs, f"{out_dir}/first"), f"{out_dir}/second", run_time)
+    return (second.select("plan_id", "status", "records_processed", "records_created", "records_updated")
+            .join(first.select("plan_id", F.col("records_created").alias("first_created")), "plan_id")
+            .join(changes_by_plan(spark, f"{out_dir}/second"), "plan_id", "left").fillna(0, ["change_rows"])
+            .select("plan_id", "status", "first_created", "records_processed", "records_created", "records_updated", "change_rows"))
+
+
+FILE_NOT_FOUND = "file not found"
+
+
+def recover_runs(spark: SparkSession, inputs: Inputs, ledger: DataFrame, out_dir: str, run_time: dt.datetime) -> DataFrame:
+    """Load again the plans whose run failed or never ended, as if only they had been submitted.
+
+    ``ledger`` has one row per run (``audit.job_ledger``). A run that failed for
+    want of its file is skipped. Returns one row per plan that was not completed before: its old_status, the
+    outcome ('completed', 'failed' or 'skipped') and counters. The ledger with the new
+    outcomes is written to ``<out_dir>/ledger``, the load's own outputs beside it.
+    """
+    runs = ledger.select("task_id", F.col("status").alias("old_status"), "error_message")
+    missing = F.lower("error_message").contains(FILE_NOT_FOUND) & (F.col("old_status") == "failed")
+    due = materialize(
+        inputs.plan_files.dropDuplicates(["plan_id"]).join(runs, "task_id", "left")
+        .where("old_status IS NULL OR old_status <> 'completed'")
+        .withColumn("skipped", F.coalesce(missing, F.lit(False))), "due")
+    files = due.where("NOT skipped").select(inputs.plan_files.columns)
+    loaded = load_plans(spark, replace(inputs, plan_files=files), out_dir, run_time)
+    renewed = spark.read.parquet(f"{out_dir}/job_ledger").select(ledger.columns)
+    ledger.join(renewed.select("task_id"), "task_id", "left_anti").select(ledger.columns).unionByName(renewed).write.parquet(f"{out_dir}/ledger")
+    return (due.select("plan_id", "task_id", "old_status", "skipped").join(loaded.drop("task_id"), "plan_id", "left")
+            .select("plan_id", "task_id", "old_status", F.when(F.col("skipped"), "skipped").otherwise(F.col("status")).alias("outcome"),
+                    "records_processed", "records_created", "records_updated"))

@@ -2,8 +2,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from planloom.operators import load, merge
+from planloom.operators import audit, load, merge
 from planloom.plans import sheet
+from planloom.tables import SCHEMAS
 
 from .sheets import EDGE_PLAN, HEADER, PLAN_ROWS_SCHEMA, sheet_rows
 
@@ -91,16 +92,29 @@ def test_failed_plans_change_nothing(spark, scratch_dir):
     assert set(ledger.values()) == {"failed"} and len(ledger) == 5
 
 
-def test_reloading_the_same_plans_changes_nothing(spark, sf001, scratch_dir):
-    inputs = load.read_inputs(spark, sf001)
-    load.load_plans(spark, inputs, f"{scratch_dir}/a", T0)
-    again = load.next_inputs(spark, inputs, f"{scratch_dir}/a")
-    second = load.load_plans(spark, again, f"{scratch_dir}/b", T0)
-    done = second.filter(F.col("status") == "completed")
-    assert done.count() > 0
-    assert done.agg(F.sum("records_created")).first()[0] == 0
-    assert spark.read.parquet(f"{scratch_dir}/b/change_log").count() == 0
+def test_second_load_changes_nothing(spark, sf001, scratch_dir):
+    loaded = load.load_twice(spark, load.read_inputs(spark, sf001), scratch_dir, T0).collect()
+    done = [r for r in loaded if r.status == "completed"]
+    assert done and sum(r.first_created for r in done) > 0
+    assert all((r.records_created, r.records_processed) == (0, r.records_updated) for r in done)
+    assert all(r.change_rows == 0 for r in loaded)
+    assert load.changes_by_plan(spark, f"{scratch_dir}/first").count() > 0
     for name in load.STORED:
-        a = spark.read.parquet(f"{scratch_dir}/a/tables/{name}")
-        b = spark.read.parquet(f"{scratch_dir}/b/tables/{name}")
+        a, b = (spark.read.parquet(f"{scratch_dir}/{run}/tables/{name}") for run in ("first", "second"))
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_recovery_takes_what_was_not_completed(spark, scratch_dir):
+    files = [(n, f"/up/{n}.xlsx", None, 1, n, f"t{n}", T0) for n in range(1, 6)]
+    inputs = _inputs(spark, {n: EDGE_PLAN for n in (1, 2, 3, 5)}, files, _empty(spark))
+    event = lambda n, task, status, error=None: (n, task, f"/up/{task}.xlsx", None, 1, status, T0, *[None] * 5, error)
+    events = [event(1, "t1", "completed"), event(2, "t2", "running"), event(3, "t3", "failed", "ERROR: File NOT found: x"),
+              event(4, "t4", "failed", "Out of memory")]  # t5 never began, and plan 4 has no rows
+    ledger = audit.job_ledger(spark.createDataFrame(events, SCHEMAS["job_events"]))
+    outcome = lambda rows: {r.plan_id: (r.old_status, r.outcome, r.records_created) for r in rows.collect()}
+    first = load.recover_runs(spark, inputs, ledger, f"{scratch_dir}/a", T0)
+    assert outcome(first) == {2: ("running", "completed", 9), 3: ("failed", "skipped", None), 4: ("failed", "failed", None),
+                              5: (None, "completed", 0)}
+    again = load.recover_runs(spark, load.next_inputs(spark, inputs, f"{scratch_dir}/a"), spark.read.parquet(f"{scratch_dir}/a/ledger"),
+                              f"{scratch_dir}/b", T0)
+    assert outcome(again) == {3: ("failed", "skipped", None), 4: ("failed", "failed", None)}
