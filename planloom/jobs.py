@@ -573,3 +573,11 @@ def stream_summaries(spark, folder):
     stored = {name: t[name] for name in load.STORED}
     summary_stream.start(log, stored, t.disciplines, progress).awaitTermination()
     return summary_stream.summary(spark, progress, "theme_summary").select(*summary_stream.THEME_COLUMNS)
+
+
+def watch_runs(spark, folder, now=CONSUMER_NOW):
+    """Stream the status events of load runs; return every silence of an unfinished run."""
+    from .streaming import runs
+    progress = new_run_dir(spark, "run-watch")
+    runs.start(runs.event_stream(spark, folder, glob="job_events.parquet", files_per_batch=1), progress).awaitTermination()
+    return runs.silent_runs(spark, progress, now)
