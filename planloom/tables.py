@@ -44,6 +44,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+#: Column that rows of a stored table are bucketed by: activities lie with their themes.
+BUCKETED_BY = {"semesters": "id", "sections": "id", "themes": "id", "activities": "theme_id"}
+
+
+def save_bucketed(tables: dict[str, DataFrame], database: str, buckets: int = 64) -> dict[str, DataFrame]:
+    """Save the stored hierarchy as new tables of ``database``, laid out for its joins, and return them.
+
+    Summaries and merges join activities to themes by theme. Both tables are bucketed and sorted
+    by it in the same number of buckets, so neither is shuffled for that. ``buckets`` should
+    keep a bucket of activities within a task's memory. Existing tables are not replaced.
+    """
+    saved = {}
+    for name, column in BUCKETED_BY.items():
+        table = tables[name].repartition(buckets, column)
+        table.write.bucketBy(buckets, column).sortBy(column).saveAsTable(f"{database}.{name}")
+        saved[name] = table.sparkSession.table(f"{database}.{name}")
+    return saved
+
+
 class Tables:
     """Lazy accessor: ``Tables(spark, folder).plan_rows`` or ``["plan_rows"]`` reads one table."""
 
