@@ -9,18 +9,21 @@ refreshing summaries) write under a fresh folder below the session's
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.ids import max_id
 from .operators import (
-    audit, cascades, catalog, changes, drift, duplicates, edits, history, load, merge, policies, records, rejections, summaries)
+    audit, cascades, catalog, changes, day_log, drift, duplicates, edits, history, load, merge, policies, records, rejections, summaries)
 from .plans import hours, quality, sheet
 from .sources import manifest, reports
 from .session import materialize, new_run_dir, run_concurrently
 from .tables import Tables
 
+LOGGER = logging.getLogger(__name__)
+
 # Clock and retention of the change-log consumer jobs.
 CONSUMER_NOW = dt.datetime(2025, 2, 15, 0, 0, 0)
 RETENTION_DAYS = 30
@@ -321,18 +324,14 @@ def mark_processed(spark, folder, now=CONSUMER_NOW):
     return spark.read.parquet(out).select("id", "processed", "processed_at")
 
 
-def expire(spark: SparkSession, change_log: DataFrame, now: dt.datetime, days: int,
-           out_dir: str) -> int:
-    """Write the log without expired rows to ``out_dir``; return how many rows were removed."""
-    kept = changes.expire_changes(change_log, now, days)
-    kept.write.mode("errorifexists").parquet(out_dir)
-    return change_log.count() - spark.read.parquet(out_dir).count()
-
-
 def expire_changes(spark, folder, now=CONSUMER_NOW, days=RETENTION_DAYS):
-    out = new_run_dir(spark, "expired-log")
-    expire(spark, Tables(spark, folder).change_log, now, days, out)
-    return spark.read.parquet(out).select("id", "changed_at", "processed_at")
+    """Store the log by day in a new run folder and expire old rows there; returns the rows that are kept.
+
+    The number of removed rows is logged; ``DayLog.expire`` returns it to callers that keep such a log.
+    """
+    log = day_log.DayLog.create(Tables(spark, folder).change_log, new_run_dir(spark, "expired-log"))
+    LOGGER.info("%d expired changes removed", log.expire(now, days))
+    return log.read().select("id", "changed_at", "processed_at")
 
 
 def consume_changes(spark, folder, now=CONSUMER_NOW, days=RETENTION_DAYS):
