@@ -72,7 +72,8 @@ def extract_activities(spark, folder):
 
 
 def plan_outline(spark, folder):
-    return hours.plan_outline(materialize(sheet.sheet(_rows(spark, folder))))
+    headings = sheet.sheet(_rows(spark, folder)).where("row_kind IN ('section', 'theme')")
+    return hours.plan_outline(materialize(headings.select("plan_id", "row_number", "row_kind", "label", "section", "theme")))
 
 
 # ------------------------------------------------------------------ quality

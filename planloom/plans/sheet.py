@@ -23,9 +23,6 @@ from ..functions import lookups as L
 from ..functions import text as T
 from ..functions.scans import DEFAULT_CHUNK_ROWS, chunk_of, prefix_scan
 
-RAW_COLUMNS = ["label", "total_raw", "unused_raw", "lectures_raw", "practical_lab_raw",
-               "self_work_raw", "control_raw"]
-
 # Hour cells: (raw column, normalized column, name used in issue reports).
 HOUR_CELLS = (
     ("total_raw", "total", "total"),
@@ -97,9 +94,9 @@ def plan_semester(plan_rows: DataFrame) -> DataFrame:
 def sheet(plan_rows: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Classified, de-duplicated sheet rows with their carried hierarchy.
 
-    Columns: plan_id, row_number, chunk, the raw cells (``label_raw`` for A),
-    label (stripped), total, lectures, practical_lab, self_work (parsed, null
-    for junk), control, row_kind, section, theme.
+    Columns: plan_id, row_number, chunk, label (stripped), total, lectures,
+    practical_lab, self_work (parsed, null for junk), control, row_kind,
+    section, theme.
 
     row_kind follows the sheet reader: until the plan's semester is resolved
     (first row containing the semester marker and a digit) every row
@@ -116,8 +113,7 @@ def sheet(plan_rows: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFra
     """
     labelled = (plan_rows
                 .withColumn("chunk", chunk_of("row_number", chunk_rows))
-                .withColumnRenamed("label", "label_raw")
-                .withColumn("label", T.clean_label("label_raw")))
+                .withColumn("label", T.clean_label("label")))
     rows = labelled.repartition("plan_id", "chunk").dropDuplicates(["plan_id", "chunk", "row_number"])
 
     label = F.col("label")
@@ -152,9 +148,7 @@ def sheet(plan_rows: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFra
                 .when(is_activity_label & theme_open, "activity")
                 .otherwise("ignored"))
     return scanned.select(
-        "plan_id", "row_number", "chunk", "label_raw",
-        *RAW_COLUMNS[1:],
-        "label",
+        "plan_id", "row_number", "chunk", "label",
         *[T.hours_value(raw).alias(norm) for raw, norm, _ in HOUR_CELLS],
         F.col("control_raw").alias("control"),
         row_kind.alias("row_kind"),
