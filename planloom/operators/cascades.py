@@ -27,7 +27,8 @@ def violating_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """
     broken = records.constraint_violations(*[tables[name] for name in TABLES])
     first = [tables[name].where("email IS NOT NULL").groupBy("email").agg(F.min("id").alias("id"))
-             .select(F.lit(name).alias("table_name"), "id", F.lit("email_unique").alias("constraint")) for name in ("lecturers", "students")]
+             .select(F.lit(name).alias("table_name"), "id", F.lit("email_unique").alias("constraint"))
+             for name in ("lecturers", "students")]
     broken = broken.join(first[0].union(first[1]), ["table_name", "id", "constraint"], "left_anti")
     orphans = records.orphan_rows(*[tables[n] for n in ("disciplines", "lecturers", "sections", "semesters", "themes", "activities")])
     return (broken.select("table_name", "id").union(orphans.select("child_table", "child_id"))
@@ -44,7 +45,8 @@ def delete_sizes(tables: dict[str, DataFrame], store: Store) -> dict[str, DataFr
     def size(name: str) -> DataFrame:
         if name not in sizes:
             rows = tables[name].withColumns({"n_rows": F.lit(1).cast("bigint"), "n_blocking": F.lit(0).cast("bigint")})
-            below = [size(child).groupBy(F.col(column).alias("id")).agg(F.sum("n_rows").alias("more"), F.sum("n_blocking").alias("blocking"))
+            below = [size(child).groupBy(F.col(column).alias("id"))
+                     .agg(F.sum("n_rows").alias("more"), F.sum("n_blocking").alias("blocking"))
                      for child, column, parent in TAKES if parent == name]
             below += [tables[source].groupBy(F.col(column).alias("id")).agg(F.lit(0).alias("more"), F.count("*").alias("blocking"))
                       for source, column, parent in BLOCKS if parent == name]

@@ -324,7 +324,8 @@ def recover_runs(spark: SparkSession, inputs: Inputs, ledger: DataFrame, out_dir
     files = due.where("NOT skipped").select(inputs.plan_files.columns)
     loaded = load_plans(spark, replace(inputs, plan_files=files), out_dir, run_time)
     renewed = spark.read.parquet(f"{out_dir}/job_ledger").select(ledger.columns)
-    ledger.join(renewed.select("task_id"), "task_id", "left_anti").select(ledger.columns).unionByName(renewed).write.parquet(f"{out_dir}/ledger")
+    kept = ledger.join(renewed.select("task_id"), "task_id", "left_anti").select(ledger.columns)
+    kept.unionByName(renewed).write.parquet(f"{out_dir}/ledger")
     return (due.select("plan_id", "task_id", "old_status", "skipped").join(loaded.drop("task_id"), "plan_id", "left")
             .select("plan_id", "task_id", "old_status", F.when(F.col("skipped"), "skipped").otherwise(F.col("status")).alias("outcome"),
                     "records_processed", "records_created", "records_updated"))

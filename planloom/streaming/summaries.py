@@ -115,8 +115,8 @@ class SummaryStream:
         progress, key, summarize = self.progress, KEYS[name], summaries.STORED_SUMMARIES[name]
         try:
             current = progress.latest(f"summaries/{name}", batch, key)
-            failed = progress.read("status", batch)
-            if current is None or not failed.where((F.col("batch") == batch - 1) & (F.col("view_name") == name) & ~F.col("refreshed")).isEmpty():
+            failed = (F.col("batch") == batch - 1) & (F.col("view_name") == name) & ~F.col("refreshed")
+            if current is None or not progress.read("status", batch).where(failed).isEmpty():
                 rows, old = summarize(whole), current
             else:
                 old, rows = (summarize(tables) for tables in near)

@@ -1,9 +1,7 @@
-import os
 import random
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from planloom.plans import hours, quality, sheet
 from planloom.tables import read_table
