@@ -1,4 +1,4 @@
-"""Linear-chain conditional random fields over many short sequences at once."""
+"""Linear-chain conditional random fields over many sequences at once."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ import numpy as np
 
 #: Steps of a training sequence; longer ones are cut, and every part is learned from.
 TRAINING_STEPS = 64
+#: Steps of a part of a long sequence that is decoded side by side with the others.
+BLOCK_STEPS = 128
 
 
 def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
@@ -87,3 +89,63 @@ class ChainCrf:
             tags[now] = tag[:running[t]]
             tag[:running[t]] = back[now, tag[:running[t]]]
         return tags
+
+    def decode_long(self, scores: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Best tags of each sequence by Viterbi, given the scores of each step's tags.
+
+        Sequences are cut into blocks. All blocks are solved side by side, once for every tag
+        that may stand at their first step; then the best way through each sequence's blocks is chosen.
+        The result is that of one pass over each whole sequence.
+        """
+        tags, n = self.tags, np.diff(first)
+        blocks = -(-n // BLOCK_STEPS)
+        of = np.repeat(np.arange(len(n)), blocks)
+        number = np.arange(len(of)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+        begin = first[:-1][of] + number * BLOCK_STEPS
+        length = np.minimum(BLOCK_STEPS, first[1:][of] - begin)
+        result = np.zeros(len(scores), np.int64)
+        if not len(begin):
+            return result
+        order = np.argsort(-length, kind="stable")
+        at, running = begin[order], np.searchsorted(-length[order], -np.arange(length.max()))
+        best = np.where(np.eye(tags, dtype=bool), scores[at][:, None, :], -np.inf)
+        back = np.zeros((len(scores), tags, tags), np.int8)
+        for t in range(1, int(length.max())):
+            now = at[:running[t]] + t
+            ways = best[:running[t], :, :, None] + self.transition
+            back[now] = ways.argmax(axis=2)
+            best[:running[t]] = ways.max(axis=2) + scores[now][:, None, :]
+        inside = np.empty_like(best)
+        inside[order] = best
+        enter, leave = self._join_blocks(inside, blocks)
+        enter, tag = enter[order], leave[order]
+        for t in range(int(length.max()) - 1, -1, -1):
+            now = at[:running[t]] + t
+            result[now] = tag[:running[t]]
+            tag[:running[t]] = back[now, enter[:running[t]], tag[:running[t]]]
+        return result
+
+    def _join_blocks(self, inside: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and last tag of each block on the best way; ``inside`` has the best score between any two."""
+        start = np.cumsum(blocks) - blocks
+        order = np.argsort(-blocks, kind="stable")
+        start, blocks = start[order], blocks[order]
+        running = np.searchsorted(-blocks, -np.arange(blocks[0]))
+        chosen, before = np.zeros((2, len(inside), self.tags), np.int64)
+        enter, leave = np.zeros((2, len(inside)), np.int64)
+        total = np.zeros((running[0], self.tags))
+        for k in range(int(blocks[0])):
+            now = start[:running[k]] + k
+            come = np.zeros((running[k], self.tags))
+            if k:
+                ways = total[:running[k], :, None] + self.transition
+                before[now], come = ways.argmax(axis=1), ways.max(axis=1)
+            ways = come[:, :, None] + inside[now]
+            chosen[now], total[:running[k]] = ways.argmax(axis=1), ways.max(axis=1)
+        tag = total.argmax(axis=1)
+        for k in range(int(blocks[0]) - 1, -1, -1):
+            now = start[:running[k]] + k
+            leave[now] = tag[:running[k]]
+            enter[now] = chosen[now, leave[now]]
+            tag[:running[k]] = before[now, enter[now]]
+        return enter, leave

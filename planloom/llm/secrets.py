@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_right
+import string
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +28,24 @@ ASSIGN_NAMES = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_ke
 LEAST_ASSIGNED, LEAST_ACCESS, LEAST_HEX = 8, 16, 32
 
 #: Documents that the model is fitted on.
-FIT_DOCUMENTS = 20_000
-LEAST_SECRET_BYTES = 12
-CUES = re.compile(r"pass(word|wd|phrase)?|secret|token|key|auth|bearer|credential|pwd|login", re.IGNORECASE)
+FIT_DOCUMENTS = 3_000
+#: Words on either side of a secret that the model is fitted on.
+FIT_WORDS = 24
+#: Parts of words that announce a secret.
+CUES = ("passw", "passphrase", "passcode", "pwd", "secret", "token", "api_key", "apikey", "api-key", "credential", "login")
+#: Statements put into the texts that the model is fitted on: with a secret, and with a cue only.
+WITH_SECRET = ("{cue}: {secret}", "{cue} = {secret}", "{cue} is {secret}", "{cue} {secret}", "{cue} was {secret}")
+CUE_ONLY = ("{cue} {words}", "the {cue} is {words}", "a {cue} was {words}", "{words} {cue}. {words}")
 OUTSIDE, BEGIN, INSIDE = range(3)
 MASK = "[secret]"
 
 _IS_DIGIT = np.isin(np.arange(256), range(0x30, 0x3A))
-_IS_LETTER = np.isin(np.arange(256), [*range(0x41, 0x5B), *range(0x61, 0x7B)])
 _IS_HEX = _IS_DIGIT | np.isin(np.arange(256), range(0x61, 0x67))
+#: Class of each byte: sign, digit, small letter, capital, part of a character beyond ASCII.
+_CLASS = np.select([_IS_DIGIT, np.isin(np.arange(256), range(0x61, 0x7B)), np.isin(np.arange(256), range(0x41, 0x5B)),
+                    np.arange(256) >= 0x80], [1, 2, 3, 4]).astype(np.uint8)
+_is_one_of = lambda signs: np.isin(np.arange(256), list(signs))
+_IS_QUOTE, _IS_ASSIGNING, _IS_STOP = map(_is_one_of, (b"\"'`", b":=", b".,;!?)"))
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
@@ -56,10 +66,7 @@ def _texts_with_patterns(data: np.ndarray, offsets: np.ndarray) -> set[int]:
     at = []
     for blob, names in ((W.LOWER[data].tobytes(), ASSIGN_NAMES), (data.tobytes(), (b"AKIA",))):
         for name in names:
-            place = blob.find(name)
-            while place >= 0:
-                at.append(place)
-                place = blob.find(name, place + 1)
+            at += _places(blob, name)
     # A gap before each text keeps a run of hex digits from reaching into the next text.
     spaced = np.insert(_IS_HEX[data], offsets[:-1], False)
     edges = np.flatnonzero(np.diff(spaced, prepend=False, append=False))
@@ -68,43 +75,63 @@ def _texts_with_patterns(data: np.ndarray, offsets: np.ndarray) -> set[int]:
     return texts | set((np.searchsorted(offsets + np.arange(len(offsets)), runs, "right") - 1).tolist())
 
 
-def _candidates(data: np.ndarray, words: W.Words) -> np.ndarray:
-    """Words that may be secrets: at least 12 bytes with both a digit and a letter."""
-    count = lambda table: (sums := np.concatenate([[0], np.cumsum(table[data])]))[words.end] - sums[words.start]
-    return np.flatnonzero((words.end - words.start >= LEAST_SECRET_BYTES) & (count(_IS_DIGIT) > 0)
-                          & (count(_IS_LETTER) > 0))
-
-
-def _describe(word: str, before: str, after: str, number_share: float) -> list[float]:
-    """Features of a word: its shape, its neighbours, and how much of the file is numbers."""
-    core = word.strip("\"'`,;()[]{}<>.")
-    digits = sum(c.isdigit() for c in core)
-    changes = sum(a.isdigit() != b.isdigit() for a, b in zip(core, core[1:]))
-    size = max(1, len(core))
-    return [1, len(core) >= 16, len(core) >= 24, len(core) >= 40, 0.1 < digits / size < 0.8, changes >= 3,
-            changes / size > 0.25, core.isalnum(), core.upper() == core, core.lower() == core,
-            len(set(core)) / size > 0.5, "@" in word, "/" in word or core.count(".") > 1,
-            bool(CUES.search(before)), before.rstrip("\"'").endswith((":", "=")), bool(CUES.search(word)),
-            "=" in word or ":" in word, bool(CUES.search(after)), number_share > 0.05]
-
-
-FEATURES = len(_describe("a", "", "", 0))
-
-
-def _sequences(data: np.ndarray, offsets: np.ndarray):
-    """Candidate words of a chunk in runs of adjacent ones: (word numbers, features, where runs begin, words)."""
-    words = W.split_words(data, offsets)
-    at = _candidates(data, words)
-    if not len(at):
-        return words, at, np.zeros((0, FEATURES)), np.zeros(1, np.int64)
-    text = np.searchsorted(words.first, at, "right") - 1
-    numbers = np.bincount(text, minlength=len(offsets)) / np.maximum(np.diff(np.append(words.first, 0)), 1)
-    word = lambda i: data[words.start[i]:words.end[i]].tobytes().decode("utf-8", "replace")
-    near = lambda i, low, high: " ".join(word(j) for j in range(max(low, i), min(high, i + 2)))
-    features = [_describe(word(i), near(i - 2, words.first[t], i), near(i + 1, 0, words.first[t + 1]), numbers[t])
-                for i, t in zip(at.tolist(), text.tolist())]
-    begins = np.concatenate([[True], (np.diff(at) > 1) | (np.diff(text) > 0)])
-    return words, at, np.array(features, float), np.append(np.flatnonzero(begins), len(at))
+def _places(blob: bytes, name: bytes) -> list[int]:
+    found, place = [], blob.find(name)
+    while place >= 0:
+        found.append(place)
+        place = blob.find(name, place + 1)
+    return found
+
+
+def _describe(data: np.ndarray, words: W.Words) -> list[np.ndarray]:
+    """Features of every word, each as flags: its shape, its neighbours, and the text it stands in."""
+    start, end = words.start, words.end
+    texts = np.diff(words.first)
+    place = np.arange(len(start)) - np.repeat(words.first[:-1], texts)
+    left = np.repeat(words.first[1:], texts) - np.arange(len(start)) - 1
+
+    def count(flags, start=start):
+        sums = np.concatenate([[0], np.cumsum(flags, dtype=np.int32)])
+        return sums[end] - sums[start]
+
+    def before(flags, steps=1):
+        moved = np.zeros(len(flags), bool)
+        moved[steps:] = flags[:-steps]
+        return moved & (place >= steps)
+
+    def often(flags):
+        """Whether more than one in twenty words of the text has the flag."""
+        sums = np.concatenate([[0], np.cumsum(flags)])[words.first]
+        return np.repeat(20 * np.diff(sums) > texts, texts)
+
+    classes = _CLASS[data]
+    size = end - start
+    digits, small, capitals, wide = (count(classes == kind) for kind in range(1, 5))
+    changes = count(np.diff(classes, prepend=classes[:1]) != 0, start + 1)
+    opens, closes = _IS_QUOTE[data[start]], _IS_QUOTE[data[end - 1]]
+    stops = _IS_STOP[data[end - 1]]
+    signs = size - digits - small - capitals - wide
+    inner_signs = signs - (classes[start] == 0) - (classes[end - 1] == 0) > 0
+    inner_capitals = (small > 0) & (capitals > (classes[start] == 3))
+    digits_and_letters = (digits > 0) & (small + capitals > 0)
+    mixed = digits_and_letters | inner_capitals
+    cue = np.zeros(len(start), bool)
+    blob = W.LOWER[data].tobytes()
+    for name in CUES:
+        cue[np.searchsorted(start, _places(blob, name.encode()), "right") - 1] = True
+    after_cue = before(cue) | before(cue, 2) | before(cue, 3)
+    assigned = before(_IS_ASSIGNING[data[end - 1]])
+    following = np.zeros(len(start), bool)
+    following[:-1] = cue[1:]
+    return [np.ones(len(start), bool), size >= 8, size >= 12, size >= 20, size >= 32, digits_and_letters, inner_capitals,
+            inner_signs, mixed & inner_signs, changes >= 3, changes >= 6, mixed & (4 * changes > size), small + stops == size,
+            digits + signs == size, wide > 0, count(data == ord("@")) > 0, count(data == ord("/")) > 1,
+            count(_IS_HEX[data]) + signs == size, opens, closes, before(opens), before(closes), before(stops), assigned, cue,
+            before(cue), before(cue, 2), before(cue, 3), following & (left > 0), after_cue & assigned, after_cue & mixed,
+            after_cue & opens, after_cue & (signs == size), often(digits > 0), often(mixed)]
+
+
+FEATURES = len(_describe(np.frombuffer(b"a", np.uint8), W.split_words(np.frombuffer(b"a", np.uint8), np.array([0, 1]))))
 
 
 def _code_points(text: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -112,57 +139,118 @@ def _code_points(text: np.ndarray, places: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum((text & 0xC0) != 0x80)])[places]
 
 
+def _invent_secret(rng: np.random.Generator, words: list[str]) -> str:
+    """A secret as people write them: random signs, a disguised word, mixed letters, a short word, or a quoted phrase."""
+    letters = string.ascii_letters
+    draw = lambda signs, low, high: "".join(rng.choice(list(signs), rng.integers(low, high)))
+    word = str(rng.choice(words))
+    match rng.integers(5):
+        case 0:
+            return draw(letters + string.digits, 8, 40)
+        case 1:
+            return word.capitalize().translate(str.maketrans("aeiost", "431057")) + draw("!#$%&*+-_", 1, 3) + draw(string.digits, 1, 4)
+        case 2:
+            return draw(letters, 8, 15)
+        case 3:
+            return f'"{word}"'
+        case _:
+            return '"' + " ".join(rng.choice(words, rng.integers(3, 6))) + '"'
+
+
+def _lessons(text: str):
+    """Texts to learn from, with the spans of their secrets in code points.
+
+    The text with its own secrets; each secret that a pattern announces without what announces it; and
+    the text with an invented secret and with a statement that only sounds like one. The
+    same text always gives the same lessons.
+    """
+    base = [(a, b) for a, _, b in pattern_spans(text)]
+    yield text, base
+    for match in ASSIGN.finditer(text):
+        if len(match[2]) >= LEAST_ASSIGNED:
+            yield text[:match.start()] + text[match.start(2):], [(match.start(), match.start() + len(match[2]))]
+    words = [word for word in text[:10_000].split() if word.isalpha()]
+    if not words:
+        return
+    rng = np.random.default_rng(zlib.crc32(text.encode()))
+    gaps = [m.end() for m in re.finditer(r"\s", text)] or [0]
+    for forms in (WITH_SECRET, CUE_ONLY):
+        secret, at = _invent_secret(rng, words), int(rng.choice(gaps))
+        cue = str(rng.choice(["password", "passphrase", "secret", "token", "login", "pwd"]))
+        before, _, after = str(rng.choice(forms)).partition("{secret}")
+        before, after = (part.format(cue=cue, words=" ".join(rng.choice(words, 3))) for part in (before, after))
+        begin = at + len(before)
+        if forms is CUE_ONLY:
+            yield f"{text[:at]}{before} {text[at:]}", [(at, at)]
+        else:
+            yield f"{text[:at]}{before}{secret}{after} {text[at:]}", [(begin, begin + len(secret))]
+
+
+def _collect(batches):
+    """Stretches of words around the secrets of each lesson: tags and features."""
+    for batch in batches:
+        rows = []
+        for text in batch.column(0).to_pylist():
+            for lesson, spans in _lessons(text):
+                data = np.frombuffer(lesson.encode(), np.uint8)
+                words = W.split_words(data, np.array([0, len(data)]))
+                if not len(words.start):
+                    continue
+                begin, end = (_code_points(data, edge) for edge in (words.start, words.end))
+                tags = np.zeros(len(begin), np.uint8)
+                for a, b in {*spans, *((a, b) for a, _, b in pattern_spans(lesson))}:
+                    own = np.flatnonzero((begin < b) & (end > a))
+                    tags[own] = INSIDE
+                    tags[own[:1]] = BEGIN
+                features = np.stack(_describe(data, words), axis=1).astype(np.uint8)
+                for a, _ in spans or [(0, 0)]:
+                    middle = int(np.searchsorted(begin, a))
+                    part = slice(max(0, middle - FIT_WORDS), middle + FIT_WORDS)
+                    rows.append((tags[part].tobytes(), features[part].tobytes()))
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.binary()) for i in range(2)],
+                                         names=["tags", "features"])
+
+
 def fit_tagger(docs: DataFrame) -> ChainCrf:
-    """Learn secret words from those that the patterns find in a sample of the documents.
+    """Learn to tag the words of a text as a secret's beginning, its inside, or outside.
 
-    The model sees shape, neighbours and file, and not which pattern matched,
-    so it also marks words that only look and stand like secrets.
+    The model learns from a sample of FIT_DOCUMENTS documents: from the secrets that the patterns find, also
+    with their cues taken away, and from invented secrets put into the texts, which no
+    pattern need match.
     """
-    def collect(batches):
-        for batch in batches:
-            for lo, hi, data, offsets in W.text_chunks(batch.column(0)):
-                words, at, features, first = _sequences(data, offsets)
-                tags = np.zeros(len(at), np.int64)
-                for text in _texts_with_patterns(data, offsets):
-                    whole = data[offsets[text]:offsets[text + 1]]
-                    spans = pattern_spans(whole.tobytes().decode("utf-8", "replace"))
-                    own = np.flatnonzero((at >= words.first[text]) & (at < words.first[text + 1]))
-                    begin, end = (_code_points(whole, edge[at[own]] - offsets[text])
-                                  for edge in (words.start, words.end))
-                    for a, _, b in spans:
-                        inside = own[(begin < b) & (end > a)]
-                        tags[inside] = INSIDE
-                        tags[inside[:1]] = BEGIN
-                for a, b in zip(first[:-1], first[1:]):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([tags[a:b].tolist()]), pa.array([features[a:b].reshape(-1).tolist()])],
-                        names=["tags", "features"])
-
     rows = (sample_rows(docs.where("text IS NOT NULL"), FIT_DOCUMENTS).select("text")
-            .mapInArrow(collect, "tags ARRAY<BIGINT>, features ARRAY<DOUBLE>")).toPandas()
+            .mapInArrow(_collect, "tags BINARY, features BINARY").orderBy("tags", "features").toPandas())
     model = ChainCrf(FEATURES, 3)
     model.emission[0, OUTSIDE] = 1
+    rows = rows[rows.tags.map(len) > 0]
     if len(rows):
-        length = rows.tags.map(len).to_numpy()
-        model.fit(np.concatenate(rows.features.tolist()).reshape(-1, FEATURES), np.concatenate(rows.tags.tolist()),
-                  np.concatenate([[0], np.cumsum(length)]))
+        tags, features = (np.frombuffer(b"".join(rows[name].map(bytes)), np.uint8) for name in ("tags", "features"))
+        model.fit(features.reshape(-1, FEATURES).astype(float), tags.astype(np.int64),
+                  np.concatenate([[0], np.cumsum(rows.tags.map(len))]))
     return model
 
 
 def _find(data: np.ndarray, offsets: np.ndarray, model: ChainCrf):
     """For each text of a chunk with secrets: its number, its text, pattern spans and all spans."""
-    words, at, features, first = _sequences(data, offsets)
-    tags = model.decode(features, first)
+    words = W.split_words(data, offsets)
     tagged: dict[int, list[tuple[int, int]]] = {}
-    for i in np.flatnonzero(tags != OUTSIDE):
-        text = bisect_right(offsets, words.start[at[i]]) - 1
-        whole = data[offsets[text]:offsets[text + 1]]
-        a, b = _code_points(whole, np.array([words.start[at[i]], words.end[at[i]]]) - offsets[text]).tolist()
-        spans = tagged.setdefault(text, [])
-        if tags[i] == INSIDE and i and at[i - 1] == at[i] - 1 and spans:
-            spans[-1] = (spans[-1][0], b)
-        else:
-            spans.append((a, b))
+    if len(words.start):
+        scores = np.zeros((len(words.start), model.tags))
+        for flags, weights in zip(_describe(data, words), model.emission):
+            scores[flags] += weights
+        tags = model.decode_long(scores, words.first)
+        secret = np.flatnonzero(tags != OUTSIDE)
+        texts = np.searchsorted(words.first, secret, "right") - 1
+        for text in np.unique(texts).tolist():
+            own = secret[texts == text]
+            whole = data[offsets[text]:offsets[text + 1]]
+            begin, end = (_code_points(whole, edge[own] - offsets[text]).tolist() for edge in (words.start, words.end))
+            spans = tagged.setdefault(text, [])
+            for i, (word, a, b) in enumerate(zip(own.tolist(), begin, end)):
+                if tags[word] == INSIDE and i and own[i - 1] == word - 1:
+                    spans[-1] = (spans[-1][0], b)
+                else:
+                    spans.append((a, b))
     for text in _texts_with_patterns(data, offsets) | set(tagged):
         whole = data[offsets[text]:offsets[text + 1]].tobytes().decode("utf-8", "replace")
         base = pattern_spans(whole)
