@@ -28,7 +28,9 @@ ASSIGN_NAMES = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_ke
 LEAST_ASSIGNED, LEAST_ACCESS, LEAST_HEX = 8, 16, 32
 
 #: Documents that the model is fitted on.
-FIT_DOCUMENTS = 3_000
+FIT_DOCUMENTS = 1_000
+#: Characters of the excerpt that is taken from each of them.
+FIT_CHARACTERS = 4_000
 #: Words on either side of a secret that the model is fitted on.
 FIT_WORDS = 24
 #: Parts of words that announce a secret.
@@ -157,22 +159,25 @@ def _invent_secret(rng: np.random.Generator, words: list[str]) -> str:
             return '"' + " ".join(rng.choice(words, rng.integers(3, 6))) + '"'
 
 
-def _lessons(text: str):
+def _lessons(whole: str):
     """Texts to learn from, with the spans of their secrets in code points.
 
-    The text with its own secrets; each secret that a pattern announces without what announces it; and
-    the text with an invented secret and with a statement that only sounds like one. The
+    All are made from an excerpt around one of the text's secrets, or from anywhere if there is none:
+    the excerpt with its own secrets; each secret that a pattern announces without what announces it; and
+    the excerpt with an invented secret and with a statement that only sounds like one. The
     same text always gives the same lessons.
     """
-    base = [(a, b) for a, _, b in pattern_spans(text)]
-    yield text, base
+    rng = np.random.default_rng(zlib.crc32(whole.encode()))
+    places = [a for a, _, _ in pattern_spans(whole)] or range(len(whole) + 1)
+    start = max(0, places[rng.integers(len(places))] - FIT_CHARACTERS // 2)
+    text = whole[start:start + FIT_CHARACTERS]
+    yield text, [(a, b) for a, _, b in pattern_spans(text)]
     for match in ASSIGN.finditer(text):
         if len(match[2]) >= LEAST_ASSIGNED:
             yield text[:match.start()] + text[match.start(2):], [(match.start(), match.start() + len(match[2]))]
-    words = [word for word in text[:10_000].split() if word.isalpha()]
+    words = [word for word in text.split() if word.isalpha()]
     if not words:
         return
-    rng = np.random.default_rng(zlib.crc32(text.encode()))
     gaps = [m.end() for m in re.finditer(r"\s", text)] or [0]
     for forms in (WITH_SECRET, CUE_ONLY):
         secret, at = _invent_secret(rng, words), int(rng.choice(gaps))
