@@ -20,7 +20,7 @@ from .operators import (
 from .plans import hours, quality, sheet
 from .sources import manifest, reports
 from .session import materialize, new_run_dir, run_concurrently
-from .tables import Tables
+from .tables import Tables, stream_path
 
 LOGGER = logging.getLogger(__name__)
 
@@ -569,7 +569,7 @@ def stream_summaries(spark, folder):
     """Stream the change log over the stored tables; return the final theme summary."""
     from .streaming import summaries as summary_stream
     t, progress = Tables(spark, folder), new_run_dir(spark, "summary-stream")
-    log = summary_stream.change_stream(spark, folder, glob="change_log.parquet", files_per_batch=1)
+    log = summary_stream.change_stream(spark, stream_path(folder, "change_log"))
     stored = {name: t[name] for name in load.STORED}
     summary_stream.start(log, stored, t.disciplines, progress).awaitTermination()
     return summary_stream.summary(spark, progress, "theme_summary").select(*summary_stream.THEME_COLUMNS)

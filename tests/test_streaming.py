@@ -3,10 +3,11 @@ import json
 
 from pyspark.sql import functions as F
 
+from planloom import jobs
 from planloom.operators import load, summaries
 from planloom.streaming import plans as plan_stream
 from planloom.streaming import summaries as summary_stream
-from planloom.tables import SCHEMAS, read_table
+from planloom.tables import SCHEMAS, read_table, table_path
 
 from .sheets import EDGE_PLAN, HEADER, PLAN_ROWS_SCHEMA, sheet_rows
 from .test_merge_load import _empty
@@ -139,3 +140,15 @@ def test_failed_summary_is_reported_and_made_up_for(spark, sf001, scratch_dir, m
     final = {n: end.table(stored[n], n, end.end()) for n in load.STORED}
     found = summary_stream.summary(spark, progress, "semester_summary")
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, summarize(final).select(found.columns).collect()))
+
+
+def test_change_log_stored_as_a_folder_of_files_is_streamed(spark, sf001, scratch_dir):
+    for name in (*load.STORED, "disciplines"):
+        read_table(spark, sf001, name).write.parquet(table_path(scratch_dir, name))
+    themes = jobs.theme_summary(spark, sf001).select(summary_stream.THEME_COLUMNS).collect()
+    gone = [row.theme_id for row in themes[:2]]
+    deletes = [(i, T0, "themes", "DELETE", theme) for i, theme in enumerate(gone)]
+    (spark.createDataFrame(deletes, ", ".join(SCHEMAS["change_log"].split(", ")[:5])).repartition(2, "id")
+     .write.parquet(table_path(scratch_dir, "change_log")))
+    found = jobs.stream_summaries(spark, scratch_dir).collect()
+    assert sorted(map(tuple, found)) == sorted(tuple(row) for row in themes if row.theme_id not in gone)
