@@ -579,5 +579,5 @@ def watch_runs(spark, folder, now=CONSUMER_NOW):
     """Stream the status events of load runs; return every silence of an unfinished run."""
     from .streaming import runs
     progress = new_run_dir(spark, "run-watch")
-    runs.start(runs.event_stream(spark, folder, glob="job_events.parquet", files_per_batch=1), progress).awaitTermination()
+    runs.start(runs.event_stream(spark, stream_path(folder, "job_events")), progress).awaitTermination()
     return runs.silent_runs(spark, progress, now)

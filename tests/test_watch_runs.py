@@ -5,9 +5,10 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from planloom import jobs
 from planloom.operators import audit
 from planloom.streaming import runs
-from planloom.tables import read_table
+from planloom.tables import read_table, table_path
 
 NOW = dt.datetime(2025, 1, 5)
 
@@ -42,3 +43,10 @@ def test_silences_and_ledger_follow_events_in_any_order(spark, data_root, scratc
     assert any(r.resumed_at for r in found) and not all(r.resumed_at for r in found)
     whole = audit.job_ledger(events)
     assert sorted(map(str, runs.ledger(spark, progress).select(whole.columns).collect())) == sorted(map(str, whole.collect()))
+
+
+def test_events_stored_as_a_folder_of_files_are_watched(spark, data_root, scratch_dir):
+    events = read_table(spark, f"{data_root}/odd", "job_events")
+    events.repartition(3).write.parquet(table_path(scratch_dir, "job_events"))
+    found = jobs.watch_runs(spark, scratch_dir, NOW).collect()
+    assert {tuple(r) for r in found} == silences_by_hand(events.collect())
