@@ -79,3 +79,11 @@ def test_models_in_many_shards_equal_those_in_one(spark, models, monkeypatch):
     split = language.learn(spark.createDataFrame(rows, "doc_id BIGINT, lang STRING, text STRING"))
     assert split.shards >= 4 and models.shards == 1
     assert judge(split, ASKED).tolist() == judge(models, ASKED).tolist()
+
+
+def test_usual_range_comes_from_all_documents(spark):
+    texts = ["the rain and wind", "a calm day with little wind"]
+    rows = spark.range(20_001).selectExpr("id AS doc_id", "'en' AS lang", f"IF(id <= 10000, '{texts[0]}', '{texts[1]}') AS text")
+    for learned, median in ((rows, texts[0]), (rows.where("doc_id > 0").union(rows.where("doc_id = 20000")), texts[1])):
+        models = language.learn(learned)
+        assert models.usual[0] == pytest.approx(judge(models, [median])[0][0])
