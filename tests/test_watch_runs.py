@@ -45,8 +45,12 @@ def test_silences_and_ledger_follow_events_in_any_order(spark, data_root, scratc
     assert sorted(map(str, runs.ledger(spark, progress).select(whole.columns).collect())) == sorted(map(str, whole.collect()))
 
 
-def test_events_stored_as_a_folder_of_files_are_watched(spark, data_root, scratch_dir):
-    events = read_table(spark, f"{data_root}/odd", "job_events")
-    events.repartition(3).write.parquet(table_path(scratch_dir, "job_events"))
-    found = jobs.watch_runs(spark, scratch_dir, NOW).collect()
-    assert {tuple(r) for r in found} == silences_by_hand(events.collect())
+def test_events_stored_as_a_folder_of_files_are_watched(spark, scratch_dir):
+    start = dt.datetime(2025, 1, 1)
+    hours = {"a": [0, 2], "b": [0, 1], "c": [5]}  # made-up runs: a pauses too long, b does not, c never ends
+    events = [(10 * i + n, task, "running" if n == 0 else "completed", start + dt.timedelta(hours=hour))
+              for i, (task, moments) in enumerate(hours.items()) for n, hour in enumerate(moments)]
+    (spark.createDataFrame(events, "event_id BIGINT, task_id STRING, status STRING, event_at TIMESTAMP_NTZ")
+     .repartition(3, "event_id").write.parquet(table_path(scratch_dir, "job_events")))
+    found = {tuple(r) for r in jobs.watch_runs(spark, scratch_dir, NOW).collect()}
+    assert found == {("a", 0, "running", start, start + dt.timedelta(hours=2)), ("c", 20, "running", start + dt.timedelta(hours=5), None)}
