@@ -1,4 +1,5 @@
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
@@ -73,6 +74,27 @@ def test_upserts_keep_ids_and_take_latest(spark):
     assert res2.sections.count() == 1 and res2.themes.count() == 1
 
 
+def _unread(table):
+    return table.where(F.raise_error(F.lit("this table should not be read")).isNull())
+
+
+def _edge_merge(spark, **given):
+    """Plans 1 and 2 with the same sheet, merged into empty tables; plan 3 is in the sheet but not to be loaded."""
+    rows = spark.createDataFrame([row for n in (1, 2, 3) for row in sheet_rows(n, EDGE_PLAN)], PLAN_ROWS_SCHEMA)
+    files = spark.createDataFrame([(n, f"{n}.xlsx", None, 1, n, f"t{n}", T0) for n in (1, 2)], FILES)
+    batch = merge.build_batch(sheet.sheet(rows), merge.manifest(files))
+    # Activities with all names above them are not needed: their themes place them.
+    return merge.Merge(replace(batch, activities=_unread(batch.activities)), **_empty(spark) | given)
+
+
+def test_activities_take_their_place_from_their_themes(spark):
+    merged = _edge_merge(spark)
+    themes = {t.id for t in merged.themes.collect()}
+    activities = merged.activities.collect()
+    assert len({(a.name, a.theme_id) for a in activities}) == len(activities) > 0
+    assert {a.theme_id for a in activities} <= themes
+
+
 def test_failed_plans_change_nothing(spark, scratch_dir):
     bad = HEADER + [("РОЗДІЛ 1. А", None, None, None, None, None), ("Тема 1", None, None, None, None, None),
                     ("Лекція 1", -2, 0, 0, 0, None)]
