@@ -95,6 +95,11 @@ def test_activities_take_their_place_from_their_themes(spark):
     assert {a.theme_id for a in activities} <= themes
 
 
+def test_themes_are_merged_without_reading_activities(spark):
+    merged = _edge_merge(spark, activities=_unread(_empty(spark)["activities"]))
+    assert sorted(t.total_hours for t in merged.themes.collect()) == [0, 2, 9]
+
+
 def test_failed_plans_change_nothing(spark, scratch_dir):
     bad = HEADER + [("РОЗДІЛ 1. А", None, None, None, None, None), ("Тема 1", None, None, None, None, None),
                     ("Лекція 1", -2, 0, 0, 0, None)]
