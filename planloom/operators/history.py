@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.scans import DEFAULT_CHUNK_ROWS, chunk_of, prefix_scan, previous_in_order
+from ..session import materialize, run_concurrently
 from . import changes, summaries
 
 RECORD = ["table_name", "record_id"]
@@ -32,11 +33,15 @@ def undone_records(change_log: DataFrame, since: dt.datetime, chunk_rows: int =
     from_here = F.when(F.col("changed_at") >= F.lit(since).cast("timestamp_ntz"), F.col("id"))
     undone = prefix_scan(log, RECORD, ["id"], "chunk", [("first_id", "min", from_here)]).where("first_id IS NOT NULL")
     first = F.min(F.struct("id", "operation", "old_data"))
-    action = (F.when(F.col("first.operation") == "INSERT", "remove")
-              .when(F.col("first.old_data").isNotNull(), "restore").otherwise("unknown"))
     return (undone.groupBy(*RECORD).agg(first.alias("first"), F.count("*").alias("n_undone"))
-            .withColumn("action", action)
-            .select(*RECORD, "action", F.when(F.col("action") == "restore", F.col("first.old_data")).alias("image"), "n_undone"))
+            .select(*RECORD, *_undoing(F.col("first")), "n_undone"))
+
+
+def _undoing(first: Column) -> list[Column]:
+    """What undoing a record's changes from ``first`` on does to it: action and image."""
+    is_insert, image = first["operation"] == "INSERT", first["old_data"]
+    return [F.when(is_insert, "remove").when(image.isNotNull(), "restore").otherwise("unknown").alias("action"),
+            F.when(is_insert, None).otherwise(image).alias("image")]
 
 
 def restored_tables(stored: dict[str, DataFrame], undone: DataFrame) -> dict[str, DataFrame]:
@@ -50,13 +55,22 @@ def summary_history(change_log: DataFrame, stored: dict[str, DataFrame], discipl
                     moments: list[dt.datetime]) -> DataFrame:
     """Every section's summary at each of a few moments, from the tables as they were then.
 
-    Disciplines are not logged and count as they are stored.
+    Disciplines are not logged and count as they are stored. The log is read once: for each record,
+    one aggregate finds the first change since every moment. Each moment's summary is stored on its own, as
+    a union of all would be computed in the same tasks and need the memory of all moments at once.
     """
+    since = {moment: F.col("changed_at") >= F.lit(moment).cast("timestamp_ntz") for moment in moments}
+    change = F.struct("id", "operation", "old_data")
+    firsts = materialize(change_log.where(since[min(moments)]).groupBy(*RECORD).agg(
+        *[F.min(F.when(later, change)).alias(f"first_{n}") for n, later in enumerate(since.values())]), "first-changes")
+
     def at(moment: dt.datetime) -> DataFrame:
-        tables = restored_tables(stored, undone_records(change_log, moment)) | {"disciplines": disciplines}
+        first = F.col(f"first_{list(since).index(moment)}")
+        undone = firsts.where(first.isNotNull()).select(*RECORD, *_undoing(first))
+        tables = restored_tables(stored, undone) | {"disciplines": disciplines}
         summary = summaries.STORED_SUMMARIES["section_summary"](tables).drop("semester_id", "discipline_id")
-        return summary.select(F.lit(moment).cast("timestamp_ntz").alias("moment"), "*")
-    return reduce(DataFrame.unionByName, map(at, moments))
+        return materialize(summary.select(F.lit(moment).cast("timestamp_ntz").alias("moment"), "*"), "past-summary")
+    return reduce(DataFrame.unionByName, run_concurrently([lambda moment=moment: at(moment) for moment in moments]))
 
 
 def _exact_value(image: Column, column: str) -> Column:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import re
 from collections import defaultdict
 
 import pytest
@@ -87,6 +88,13 @@ def test_summary_history(spark, store):
         assert sorted(map(str, then)) == sorted(map(str, expected))
 
 
+def test_past_summaries_are_computed_one_by_one(spark, store):
+    folder, log, _, stored = store
+    found = history.summary_history(log, stored, read_table(spark, folder, "disciplines"), [SINCE, dt.datetime(2026, 1, 1)])
+    # Nothing is left to join or sort: one task never holds what several moments need.
+    assert not {"Join", "Sort", "Exchange"} & set(re.findall("Join|Sort|Exchange", found._jdf.queryExecution().executedPlan().toString()))
+
+
 def test_unlogged_writes(spark, store):
     folder, log, by_record, stored = store
     current = {name: rows_by_id(table) for name, table in stored.items()}
