@@ -100,6 +100,11 @@ def test_themes_are_merged_without_reading_activities(spark):
     assert sorted(t.total_hours for t in merged.themes.collect()) == [0, 2, 9]
 
 
+def test_statistics_need_no_names_above_activities(spark):
+    found = {s.plan_id: (s.records_created, s.records_updated) for s in _edge_merge(spark).statistics.collect()}
+    assert found == {1: (9, 1), 2: (0, 7)}
+
+
 def test_failed_plans_change_nothing(spark, scratch_dir):
     bad = HEADER + [("РОЗДІЛ 1. А", None, None, None, None, None), ("Тема 1", None, None, None, None, None),
                     ("Лекція 1", -2, 0, 0, 0, None)]
