@@ -5,7 +5,7 @@ import hashlib
 import numpy as np
 
 from planloom.llm import near_vectors, warc
-from planloom.session import Scratch
+from planloom.session import Scratch, list_names
 
 
 def test_archive_round_trip(spark):
@@ -30,6 +30,13 @@ def test_archive_round_trip(spark):
     warc.write_pages(pages.limit(0), path + "-empty")
 
 
+def test_archives_are_compressed_unless_told_otherwise(spark):
+    path = Scratch(spark, "test").new_path("warc")
+    warc.write_pages(spark.createDataFrame([(1, "http://a/", "<p>a</p>")], "page_id BIGINT, url STRING, html STRING"), path)
+    names = [name for name in list_names(spark, path) if name[0] not in "._"]
+    assert names and all(name.endswith(".gz") for name in names)
+
+
 def test_near_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(40, 8))
