@@ -47,3 +47,11 @@ def test_secrets_that_no_pattern_matches(spark):
     alarms = sum(found[i].spans != "" for i in range(80, 160))
     print(f"recall {hits / 80:.2f}, false alarms {alarms / 80:.2f}")
     assert hits >= 64 and alarms <= 2
+
+
+def test_every_word_of_every_text_is_learned_from(spark):
+    # Made-up prose.
+    texts = [(i, "the wind went over the low hills " * (1 + i % 40)) for i in range(3000)] + [(3000, "rain " * 300_000)]
+    table = spark.createDataFrame(texts, "doc_id BIGINT, text STRING").select("text")
+    learned = table.mapInArrow(secrets._learn, "words BIGINT, weights ARRAY<DOUBLE>").selectExpr("sum(words)").first()[0]
+    assert learned >= sum(len(text.split()) for _, text in texts)
