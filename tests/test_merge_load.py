@@ -3,8 +3,8 @@ from dataclasses import replace
 
 from pyspark.sql import functions as F
 
-from planloom.operators import audit, load, merge
-from planloom.plans import sheet
+from planloom.operators import audit, changes, load, merge
+from planloom.plans import hours, sheet
 from planloom.tables import SCHEMAS
 
 from .sheets import EDGE_PLAN, HEADER, PLAN_ROWS_SCHEMA, sheet_rows
@@ -150,3 +150,23 @@ def test_recovery_takes_what_was_not_completed(spark, scratch_dir):
     again = load.recover_runs(spark, load.next_inputs(spark, inputs, f"{scratch_dir}/a"), spark.read.parquet(f"{scratch_dir}/a/ledger"),
                               f"{scratch_dir}/b", T0)
     assert outcome(again) == {3: ("failed", "skipped", None), 4: ("failed", "failed", None)}
+
+
+def test_new_rows_are_logged_without_meeting_the_old_table(spark):
+    columns = "id BIGINT, name STRING, section_id BIGINT, total_hours INT"
+    before = {name: spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in changes.TABLE_COLUMNS[name])) for name in load.STORED}
+    before["themes"] = spark.createDataFrame([(1, "a", 1, 2), (2, "b", 1, 2), (5, "c", 1, 2)], columns)
+    after = {**before, "themes": spark.createDataFrame([(1, "a", 1, 2), (3, "d", 1, 2), (5, "c", 1, 4), (6, "e", 1, 2)], columns)}
+    log = load.change_rows(before, after, 10, T0).collect()
+    assert {(r.operation, r.record_id) for r in log} == {("DELETE", 2), ("INSERT", 3), ("UPDATE", 5), ("INSERT", 6)}
+    assert sorted(r.id for r in log) == [11, 12, 13, 14]
+
+
+def test_a_load_sums_the_themes_of_a_sheet_once(spark, monkeypatch):
+    calls = []
+    summed = hours.theme_hours_dec
+    monkeypatch.setattr(hours, "theme_hours_dec", lambda rows: calls.append(1) or summed(rows))
+    files = spark.createDataFrame([(7, "a.xlsx", 1, None, 1, "t", T0)], FILES)
+    rows = spark.createDataFrame(sheet_rows(7, EDGE_PLAN), PLAN_ROWS_SCHEMA)
+    load.prepare(files, rows, spark.createDataFrame([(1,)], "id BIGINT")).reports().collect()
+    assert len(calls) == 1
